@@ -21,7 +21,7 @@ not keep; it is NULL for scalars.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Strict JSON: no single quotes, no NaN/Infinity (comments, unquoted names and
@@ -35,15 +35,6 @@ STRICT_JSON = {
 # JSON kinds, named as the lower-case node types of the envelope schema.
 KINDS = ("string", "number", "boolean", "null", "object", "array")
 
-# Variant schema head -> JSON kind; every numeric schema maps to 'number'.
-_KIND_OF_SCHEMA = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "OBJECT": "object",
-    "ARRAY": "array",
-}
-
 FIELD_TYPE = (
     "array<struct<pos:int,field:string,kind:string,value:variant,raw:string>>"
 )
@@ -66,73 +57,119 @@ def _nothing_after_root(text: Column) -> Column:
     )
 
 
-def decode(value) -> Column:
-    """Decode raw JSON text into the ``struct<status, fields>`` described above."""
-    v = _col(value)
+def decode_frame(df: DataFrame, value: str = "msg_value", out: str = "rec") -> DataFrame:
+    """Add column ``out`` = struct<status, fields> decoded from JSON text.
+
+    Decoding runs as a short chain of projections, each computing one
+    intermediate column.  Higher-order functions (``transform``, ``filter``)
+    are evaluated row by row without common-subexpression elimination, so
+    referring to a parsed value inside them would parse the text again; as
+    columns, every intermediate is computed once.  Filters on ``status`` are
+    pushed down to the first steps, so junk skips the field work.
+    """
+    v = F.col(value)
     wrapped = F.concat(F.lit("["), v, F.lit("]"))
-    parsed = F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON)
-    is_object = (
-        v.isNotNull()
-        & (F.size(parsed) == 1)
-        & parsed.getItem(0).isNotNull()
-        & _nothing_after_root(v)
-    )
-    is_json = (
-        (F.size(F.from_json(wrapped, "array<variant>", STRICT_JSON)) == 1)
-        & _nothing_after_root(v)
-    )
+    parsed = df.withColumn("_j_parsed", F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON))
+    p = F.col("_j_parsed")
+    is_object = v.isNotNull() & (F.size(p) == 1) & p.getItem(0).isNotNull() & _nothing_after_root(v)
+    is_json = (F.size(F.from_json(wrapped, "array<variant>", STRICT_JSON)) == 1) & _nothing_after_root(v)
     status = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(is_object, F.lit(None).cast("string"))
         .when(F.coalesce(is_json, F.lit(False)), F.lit("not_an_object"))
         .otherwise(F.lit("malformed_json"))
     )
-    entries = F.when(is_object, F.map_entries(parsed.getItem(0)))
-    return F.struct(status.alias("status"), _fields(entries, v).alias("fields"))
-
-
-def _fields(entries: Column, text: Column) -> Column:
-    """Deduplicate keys (first position, last value), then add kind and raw text."""
-    indexed = F.transform(
-        entries, lambda e, i: F.struct(i.alias("i"), e["key"].alias("field"), e["value"].alias("value"))
+    step = parsed.withColumn("_j_status", status).withColumn(
+        "_j_obj", F.when(F.col("_j_status").isNull(), p.getItem(0))
     )
-    keys = F.transform(entries, lambda e: e["key"])
+    obj = F.col("_j_obj")
+    step = step.withColumn(
+        "_j_tagged",
+        F.transform(
+            F.map_entries(obj),
+            lambda e, i: F.struct(
+                i.alias("i"),
+                e["key"].alias("field"),
+                e["value"].alias("value"),
+                F.schema_of_variant(e["value"]).alias("sv"),
+            ),
+        ),
+    ).withColumn("_j_keys", F.map_keys(obj))
+    tagged, keys = F.col("_j_tagged"), F.col("_j_keys")
+    # A repeated key keeps its first position and its last value.
     unique = F.size(F.array_distinct(keys)) == F.size(keys)
-    firsts = F.filter(indexed, lambda x: F.array_position(keys, x["field"]) == x["i"] + 1)
+    firsts = F.filter(tagged, lambda x: F.array_position(keys, x["field"]) == x["i"] + 1)
     deduped = F.transform(
         firsts,
-        lambda x: F.try_element_at(F.filter(indexed, lambda y: y["field"] == x["field"]), F.lit(-1)),
+        lambda x: F.try_element_at(F.filter(tagged, lambda y: y["field"] == x["field"]), F.lit(-1)),
+    )
+    step = step.withColumn("_j_chosen", F.when(unique, tagged).otherwise(deduped))
+    chosen = F.col("_j_chosen")
+    # Compact text of every value, in source order, parsed only when a value
+    # is an object or array (a variant would not keep their key order).
+    step = step.withColumn(
+        "_j_raw",
+        F.when(
+            F.exists(chosen, lambda x: _is_nested(x["sv"])),
+            F.map_values(F.from_json(v, "map<string,string>", STRICT_JSON)),
+        ),
     )
-    chosen = F.when(unique, indexed).otherwise(deduped)
-    with_kind = F.transform(
+    raw = F.col("_j_raw")
+    fields = F.transform(
         chosen,
         lambda x, n: F.struct(
             (n + 1).alias("pos"),
             x["field"].alias("field"),
-            _kind(x["value"]).alias("kind"),
+            _kind_of_schema(x["sv"]).alias("kind"),
             x["value"].alias("value"),
-            (x["i"] + 1).alias("src"),
+            F.when(_is_nested(x["sv"]), F.try_element_at(raw, x["i"] + 1)).alias("raw"),
         ),
     )
-    nested = F.exists(with_kind, lambda x: x["kind"].isin("object", "array"))
-    # Compact text of every value, in source order, kept only when needed.
-    raw_values = F.when(nested, F.map_values(F.from_json(text, "map<string,string>", STRICT_JSON)))
-    return F.transform(
-        with_kind,
-        lambda x: F.struct(
-            x["pos"].alias("pos"),
-            x["field"].alias("field"),
-            x["kind"].alias("kind"),
-            x["value"].alias("value"),
-            F.when(x["kind"].isin("object", "array"), F.try_element_at(raw_values, x["src"])).alias("raw"),
-        ),
+    decoded = step.withColumn(out, F.struct(F.col("_j_status").alias("status"), fields.alias("fields"))).drop(
+        "_j_parsed", "_j_status", "_j_obj", "_j_tagged", "_j_keys", "_j_chosen", "_j_raw"
     )
+    return materialize(decoded)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Make every column of ``df`` an opaque input to what follows.
+
+    The optimizer pushes filters below projections by substituting their
+    expressions.  For expensive expressions built from higher-order
+    functions (evaluated row by row, without common-subexpression
+    elimination) that would repeat the work once per reference.  Passing the
+    rows through a one-in, one-out generator stops the substitution: filters
+    above it read the computed columns.
+    """
+    cols = df.columns
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
+
+
+def _is_nested(sv: Column) -> Column:
+    return sv.startswith("OBJECT") | sv.startswith("ARRAY")
+
+
+def _kind_of_schema(sv: Column) -> Column:
+    """JSON kind from a variant schema; every numeric schema is 'number'."""
+    return (
+        F.when(sv == "STRING", F.lit("string"))
+        .when(sv == "BOOLEAN", F.lit("boolean"))
+        .when(sv == "VOID", F.lit("null"))
+        .when(sv.startswith("OBJECT"), F.lit("object"))
+        .when(sv.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def field_map(fields) -> Column:
+    """Decoded fields as a map from name to entry, for cheap lookups."""
+    f = _col(fields)
+    return F.map_from_arrays(F.transform(f, lambda x: x["field"]), f)
 
 
-def _kind(v: Column) -> Column:
-    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
-    kinds = F.create_map(*[F.lit(x) for pair in _KIND_OF_SCHEMA.items() for x in pair])
-    return F.coalesce(F.try_element_at(kinds, head), F.lit("number"))
+def lookup(fmap, name: str) -> Column:
+    """The entry of field ``name`` from a :func:`field_map`, or NULL."""
+    return F.try_element_at(_col(fmap), F.lit(name))
 
 
 def field(fields, name: str) -> Column:

@@ -19,7 +19,7 @@ REQUIRED_FIELDS = ("Uid", "evt_time", "gender", "total_price")
 
 def decode_messages(df: DataFrame, value: str = "msg_value") -> DataFrame:
     """Add ``rec`` = struct<status, fields> decoded from the JSON text."""
-    return df.withColumn("rec", J.decode(value))
+    return J.decode_frame(df, value, "rec")
 
 
 def first_failure(rec: Column | str = "rec", required=REQUIRED_FIELDS) -> Column:
@@ -58,28 +58,71 @@ def event_ms_of(name: str = "evt_time", fields: str = "fields") -> Column:
     return J.as_event_millis(J.field(F.col(fields), name))
 
 
-def typed(df: DataFrame) -> DataFrame:
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than task slots.
+
+    Decoding is CPU-bound and row-local.  A large input has far more splits
+    than slots and is left alone; a small one (few Parquet row groups) would
+    decode on a few cores, so it is redistributed round-robin first.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+TYPED_COLUMNS = (
+    "topic",
+    "partition_id",
+    "msg_offset",
+    "arrival",
+    "msg_key",
+    "msg_value",
+    "uid",
+    "gender",
+    "price",
+    "evt_ms",
+    "label",
+    "page",
+)
+
+
+def typed(df: DataFrame, columns=None) -> DataFrame:
     """One typed row per decodable record (redelivered copies dropped).
 
     Columns: partition_id, msg_offset, arrival, uid, gender, price, evt_ms,
-    label, page, plus topic and msg_key.  A missing field reads NULL.
+    label, page, plus topic, msg_key and msg_value; a missing field reads
+    NULL.  Pass ``columns`` to keep only those (with the message identity),
+    so the de-duplicating shuffle moves no more than the query needs.
     """
-    out = records(df).select(
-        "topic",
-        "partition_id",
-        "msg_offset",
-        F.col("broker_time").alias("arrival"),
-        "msg_key",
-        text_of("Uid").alias("uid"),
-        text_of("gender").alias("gender"),
-        long_of("total_price").alias("price"),
-        event_ms_of("evt_time").alias("evt_ms"),
-        text_of("t").alias("label"),
-        text_of("intag").alias("page"),
-    )
-    return unique_messages(out)
-
-
-def keyed(df: DataFrame) -> DataFrame:
+    recs = records(ensure_parallelism(df)).withColumn("fmap", J.field_map("fields"))
+
+    def get(name):
+        return J.lookup("fmap", name)
+
+    exprs = {
+        "topic": F.col("topic"),
+        "partition_id": F.col("partition_id"),
+        "msg_offset": F.col("msg_offset"),
+        "arrival": F.col("broker_time"),
+        "msg_key": F.col("msg_key"),
+        "msg_value": F.col("msg_value"),
+        "uid": J.as_text(get("Uid")),
+        "gender": J.as_text(get("gender")),
+        "price": J.as_long(get("total_price")),
+        "evt_ms": J.as_event_millis(get("evt_time")),
+        "label": J.as_text(get("t")),
+        "page": J.as_text(get("intag")),
+    }
+    wanted = list(TYPED_COLUMNS) if columns is None else ["topic", "partition_id", "msg_offset"] + [
+        c for c in columns if c not in ("topic", "partition_id", "msg_offset")
+    ]
+    return unique_messages(J.materialize(recs.select(*[exprs[c].alias(c) for c in wanted])))
+
+
+def keyed(df: DataFrame, columns=None) -> DataFrame:
     """Typed records that carry a ``Uid``, keyed by its text (column ``uid``)."""
-    return typed(df).where(F.col("uid").isNotNull())
+    cols = None if columns is None else list(dict.fromkeys(["uid", *columns]))
+    return typed(df, cols).where(F.col("uid").isNotNull())

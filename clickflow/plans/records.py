@@ -102,7 +102,8 @@ def wrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per decodable record: the base for analysis."""
-    return R.typed(B.load_table(spark, data_dir, "log_messages")).select(
+    cols = ["arrival", "uid", "gender", "price", "evt_ms", "label", "page"]
+    return R.typed(B.load_table(spark, data_dir, "log_messages"), cols).select(
         "partition_id", "msg_offset", "arrival", "uid", "gender", "price", "evt_ms", "label", "page"
     )
 

@@ -36,13 +36,18 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def unique_messages(df: DataFrame, id_cols=MESSAGE_ID) -> DataFrame:
+def unique_messages(df: DataFrame) -> DataFrame:
     """Drop redelivered copies: keep one row per topic, partition and offset.
 
-    Copies are identical rows, so whichever survives is the same.  Producer
-    retries (equal text at another offset) are distinct messages and stay.
+    Copies of a message are identical rows, and so is anything computed
+    from them row by row, so a row-level ``distinct`` removes exactly the
+    copies.  It plans as a hash aggregate with a map-side pre-aggregation,
+    unlike a keyed ``dropDuplicates`` whose ``first()`` buffers over strings
+    force a sort-based aggregate.  Apply it after narrowing to the columns a
+    query needs, so the shuffle carries only those.  Producer retries (equal
+    text at another offset) are distinct messages and stay.
     """
-    return df.dropDuplicates(list(id_cols))
+    return df.distinct()
 
 
 def arrival_ms(ts: Column | str = "broker_time") -> Column:
