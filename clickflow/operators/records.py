@@ -89,7 +89,7 @@ TYPED_COLUMNS = (
 )
 
 
-def typed(df: DataFrame, columns=None) -> DataFrame:
+def typed(df: DataFrame, columns=None, dedupe: bool = True) -> DataFrame:
     """One typed row per decodable record (redelivered copies dropped).
 
     Columns: partition_id, msg_offset, arrival, uid, gender, price, evt_ms,
@@ -119,10 +119,11 @@ def typed(df: DataFrame, columns=None) -> DataFrame:
     wanted = list(TYPED_COLUMNS) if columns is None else ["topic", "partition_id", "msg_offset"] + [
         c for c in columns if c not in ("topic", "partition_id", "msg_offset")
     ]
-    return unique_messages(J.materialize(recs.select(*[exprs[c].alias(c) for c in wanted])))
+    out = J.materialize(recs.select(*[exprs[c].alias(c) for c in wanted]))
+    return unique_messages(out) if dedupe else out
 
 
-def keyed(df: DataFrame, columns=None) -> DataFrame:
+def keyed(df: DataFrame, columns=None, dedupe: bool = True) -> DataFrame:
     """Typed records that carry a ``Uid``, keyed by its text (column ``uid``)."""
     cols = None if columns is None else list(dict.fromkeys(["uid", *columns]))
-    return typed(df, cols).where(F.col("uid").isNotNull())
+    return typed(df, cols, dedupe).where(F.col("uid").isNotNull())
