@@ -21,6 +21,22 @@ from clickflow.sources import broker as B
 
 DEFAULT_AS_OF = "2024-03-07 12:00:00"
 
+# Reference SQL (DuckDB, tables as views) for texts sent more than once.
+PRODUCER_RETRIES_SQL = """
+WITH m AS (SELECT DISTINCT * FROM log_messages WHERE msg_value IS NOT NULL),
+r AS (
+  SELECT partition_id, msg_offset, broker_time,
+         row_number() OVER (PARTITION BY msg_value ORDER BY broker_time, partition_id, msg_offset) AS rn,
+         count(*) OVER (PARTITION BY msg_value) AS copies,
+         max(broker_time) OVER (PARTITION BY msg_value) AS last_time
+  FROM m
+)
+SELECT partition_id, msg_offset, copies,
+       CAST(epoch_ms(last_time) - epoch_ms(broker_time) AS BIGINT) AS span_ms
+FROM r
+WHERE rn = 1 AND copies >= 2
+"""
+
 
 def _ms(ts) -> int:
     """Epoch milliseconds of a UTC time given as text or datetime."""

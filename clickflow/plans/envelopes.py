@@ -17,6 +17,13 @@ from clickflow.sources import topics as T
 
 EXIT_TOPIC = "exit-event-topic"
 
+# Reference SQL (DuckDB, tables as views) for the default topic selection.
+SELECTED_TOPICS_SQL = """
+SELECT DISTINCT topic, partition_id, msg_offset
+FROM log_envelopes
+WHERE regexp_full_match(topic, 'female-topic|male-topic')
+"""
+
 
 def envelope_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output-topic messages, redelivered copies dropped."""
