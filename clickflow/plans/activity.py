@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow import workspace
 from clickflow.operators import exits as X
 from clickflow.operators import records as R
 from clickflow.operators import sequence as S
@@ -215,31 +216,33 @@ def pending_per_sweep(spark: SparkSession, data_dir: str, period_ms: int = X.PER
     end = F.least(F.coalesce("next_arrival_ms", "exit_ms"), F.col("exit_ms"))
     start_sweep = X.sweep_at_or_after(F.col("arrival_ms"), period_ms)
     end_sweep = X.sweep_at_or_after(end, period_ms)
-    spans = marked.select(start_sweep.alias("s"), end_sweep.alias("e")).where(F.col("s") < F.col("e"))
-    deltas = (
-        spans.select(F.explode(F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("d")),
-                                       F.struct(F.col("e").alias("t"), F.lit(-1).alias("d")))).alias("x"))
-        .groupBy(F.col("x.t").alias("sweep_ms"))
-        .agg(F.sum("x.d").alias("delta"))
+    governs = start_sweep < end_sweep
+    # One pass: every record yields its +1/-1 pending events and its exit.
+    events = F.array(
+        F.struct(start_sweep.alias("t"), F.when(governs, 1).otherwise(0).alias("d"), F.lit(0).alias("x"), F.lit(1).alias("s")),
+        F.struct(end_sweep.alias("t"), F.when(governs, -1).otherwise(0).alias("d"), F.lit(0).alias("x"), F.lit(0).alias("s")),
+        F.struct(F.col("exit_ms").alias("t"), F.lit(0).alias("d"), F.col("is_exit").cast("int").alias("x"), F.lit(0).alias("s")),
     )
-    exit_counts = marked.where("is_exit").groupBy(F.col("exit_ms").alias("sweep_ms")).agg(
-        F.count(F.lit(1)).alias("exits")
+    per_sweep = workspace.checkpointed(
+        marked.select(F.explode(events).alias("e"))
+        .groupBy(F.col("e.t").alias("sweep_ms"))
+        .agg(
+            F.sum("e.d").alias("delta"),
+            F.sum("e.x").cast("bigint").alias("exits"),
+            F.max("e.s").alias("starts"),
+        )
     )
-    # The grid bounds are scalar subqueries: no driver round trip.
-    lo = marked.agg(F.min("arrival_ms")).scalar()
-    hi = marked.where("is_exit").agg(F.max("exit_ms")).scalar()
+    # Bounds of the sweep grid, as scalar subqueries over the small per-sweep table.
+    lo = per_sweep.where("starts = 1").agg(F.min("sweep_ms")).scalar()
+    hi = per_sweep.where("exits > 0").agg(F.max("sweep_ms")).scalar()
     grid = marked.sparkSession.range(1).select(
-        F.explode(F.sequence(X.sweep_at_or_after(lo, period_ms), hi, F.lit(period_ms).cast("bigint"))).alias("sweep_ms")
+        F.explode(F.sequence(lo, hi, F.lit(period_ms).cast("bigint"))).alias("sweep_ms")
     )
     running = Window.orderBy("sweep_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        grid.join(deltas, "sweep_ms", "left")
-        .join(exit_counts, "sweep_ms", "left")
-        .select(
-            "sweep_ms",
-            F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits"),
-            F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("pending"),
-        )
+    return grid.join(per_sweep, "sweep_ms", "left").select(
+        "sweep_ms",
+        F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits"),
+        F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("pending"),
     )
 
 

@@ -62,3 +62,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def checkpointed(df):
+    """Compute ``df`` once and cut its lineage, writing it under the shared
+    checkpoint folder (reliable, unlike a local checkpoint)."""
+    spark = df.sparkSession
+    base = base_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
