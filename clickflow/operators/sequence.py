@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow import workspace
+
 DEFAULT_BUCKET_MS = 3_600_000
 _B = "_seq_bucket"
 
@@ -30,7 +32,14 @@ def _order(order: Sequence[str], descending: bool = False) -> list[Column]:
 
 
 def _bucketed(df: DataFrame, time_ms: str, bucket_ms: int) -> DataFrame:
-    return df.withColumn(_B, F.floor(F.col(time_ms) / F.lit(bucket_ms)).cast("bigint"))
+    """Bucket the rows by time and compute them once.
+
+    The rows feed both the per-bucket window and the per-bucket summary;
+    checkpointing them (to the shared checkpoint folder) keeps the upstream
+    work, such as decoding JSON, from running once for each branch.
+    """
+    b = df.withColumn(_B, F.floor(F.col(time_ms) / F.lit(bucket_ms)).cast("bigint"))
+    return b if b.isStreaming else workspace.checkpointed(b)
 
 
 def _bridge(
