@@ -5,7 +5,9 @@ fixed order from rare to common.  Two sets can only reach a Jaccard similarity
 of t if they share one of their first ``size - ceil(t * size) + 1`` words, so
 only these are joined.  A shared word counts if the sizes allow the similarity
 (length filter) and enough words follow it in both sets (positional filter).
-What remains is verified on the whole sets.
+A 64-bit sketch, in which each word flips one bit, then drops pairs whose
+sketches differ in more bits than similar sets can differ in words.  What
+remains is verified on the whole sets.
 
 Lines with equal sets are one class and join once, so a line that a third of
 all documents carry costs as much as a rare one.  Everything is DataFrame
@@ -72,16 +74,18 @@ def repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "do
     lines = source.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value")).where(F.col("value").rlike(r"[^\x20\x09-\x0D]"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), (size - _at_least(threshold, size) + 1).cast("int"))
-    known = checkpointed(_sets(lines, rarity).select("doc", "line", F.xxhash64("words").alias("set"), size.alias("n"), prefix.alias("prefix")))
-    classes = checkpointed(known.groupBy("set", "n", "prefix").agg(F.min(F.struct("doc", "line")).alias("first")))
+    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63).cast("long")).cast("int"))))
+    known = checkpointed(_sets(lines, rarity).select("doc", "line", F.xxhash64("words").alias("set"), size.alias("n"), sketch.alias("sketch"), prefix.alias("prefix")))
+    classes = checkpointed(known.groupBy("set", "n", "sketch", "prefix").agg(F.min(F.struct("doc", "line")).alias("first")))
 
-    shown = classes.select("set", "n", F.posexplode("prefix").alias("at", "word"))
-    a, b = (shown.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "n", "at")]) for side in "ab")
+    shown = classes.select("set", "n", "sketch", F.posexplode("prefix").alias("at", "word"))
+    a, b = (shown.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "n", "at", "sketch")]) for side in "ab")
     smaller = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("set_a") < F.col("set_b")))
     long_enough = F.col("n_a") >= _at_least(threshold, F.col("n_b"))
     common = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
     enough_left = common >= _at_least(threshold / (1 + threshold), F.col("n_a") + F.col("n_b"))
-    pairs = checkpointed(a.join(b, "word").where(smaller & long_enough & enough_left).select("set_a", "set_b").distinct())
+    differ = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    pairs = checkpointed(a.join(b, "word").where(smaller & long_enough & enough_left & differ).select("set_a", "set_b").distinct())
 
     # Read the whole sets of the candidates' first lines again.
     wanted = pairs.select(F.explode(F.array("set_a", "set_b")).alias("set")).distinct().join(classes, "set").select("set", "first")
