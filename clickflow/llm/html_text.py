@@ -64,24 +64,24 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             continue
         kind = "inline" if name in INLINE else "block"
         if found[1]:
+            yield kind, name, outside, marked
             if held[name]:
                 while True:
                     last, outside, marked = open_.pop()
                     held[last] -= 1
                     if last == name:
                         break
-            yield kind, name, outside, marked
             continue
-        yield kind, name, outside, marked
+        # A header inside an article holds its headline.
+        left_out = outside or name in OUTSIDE or (name == "header" and not marked) or (name not in ("body", "html", "main") and _named_outside(found[3]))
+        yield kind, name, left_out, marked
         if name in RAW:
             closing = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = closing.end() if closing else size
         elif name not in VOID and not found[3].endswith("/"):
             open_.append((name, outside, marked))
             held[name] += 1
-            # A header inside an article holds its headline.
-            outside = outside or name in OUTSIDE or (name == "header" and not marked) or (name not in ("body", "html", "main") and _named_outside(found[3]))
-            marked = marked or name in MAIN
+            outside, marked = left_out, marked or name in MAIN
 
 
 def count_labels(pages) -> Counter[tuple[str, bool]]:
@@ -116,9 +116,11 @@ def main_text(page: str, score: dict[str, float]) -> str:
     labelled = any(marked and not outside for *_, outside, marked in parts)
     best, best_from, best_to, total, start = 0.0, 0, 0, 0.0, 0
     for k, (kind, value, outside, marked) in enumerate(parts):
+        if outside:
+            continue
         if kind != "text":
             total += score.get(value, -0.5)
-        elif not outside:
+        else:
             # Where the author marked the text, words elsewhere count against a region.
             total += (score[""] if marked or not labelled else -1) * len(value.split())
         if total <= 0:
