@@ -66,7 +66,11 @@ def decode_frame(df: DataFrame, value: str = "msg_value", out: str = "rec") -> D
     referring to a parsed value inside them would parse the text again; as
     columns, every intermediate is computed once.  Filters on ``status`` are
     pushed down to the first steps, so junk skips the field work.
+
+    Spark's variant parser refuses objects that repeat a key, at any depth,
+    unless the session allows them; this sets the session to do so.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.col(value)
     wrapped = F.concat(F.lit("["), v, F.lit("]"))
     parsed = df.withColumn("_j_parsed", F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON))

@@ -58,21 +58,6 @@ def event_ms_of(name: str = "evt_time", fields: str = "fields") -> Column:
     return J.as_event_millis(J.field(F.col(fields), name))
 
 
-def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than task slots.
-
-    Decoding is CPU-bound and row-local.  A large input has far more splits
-    than slots and is left alone; a small one (few Parquet row groups) would
-    decode on a few cores, so it is redistributed round-robin first.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 TYPED_COLUMNS = (
     "topic",
     "partition_id",
@@ -97,7 +82,7 @@ def typed(df: DataFrame, columns=None, dedupe: bool = True) -> DataFrame:
     NULL.  Pass ``columns`` to keep only those (with the message identity),
     so the de-duplicating shuffle moves no more than the query needs.
     """
-    recs = records(ensure_parallelism(df)).withColumn("fmap", J.field_map("fields"))
+    recs = records(df).withColumn("fmap", J.field_map("fields"))
 
     def get(name):
         return J.lookup("fmap", name)

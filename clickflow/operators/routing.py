@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-THRESHOLD_SHAPE = r"^[+-]?[0-9]+$"
+# \z, as $ would let a final line break pass.
+THRESHOLD_SHAPE = r"^[+-]?[0-9]+\z"
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 # Topics of the gender rule: exact gender text -> topic.

@@ -133,14 +133,15 @@ def next_marked(
     """Add ``out`` = the first non-NULL ``value`` at or after each row in the
     key's order (a backward fill)."""
     b = _bucketed(df, time_ms, bucket_ms)
-    w = Window.partitionBy(key, _B).orderBy(*_order(order)).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    inner = b.withColumn("_seq_in", F.first(value, ignorenulls=True).over(w))
+    # Backward order makes this a running frame, which Spark extends row by row.
+    w = Window.partitionBy(key, _B).orderBy(*_order(order, descending=True)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = b.withColumn("_seq_in", F.last(value, ignorenulls=True).over(w))
     # min_by skips rows whose ordering is NULL: the first marked row per bucket.
     marked_order = F.when(F.col(value).isNotNull(), F.struct(*order))
     summary = b.groupBy(key, _B).agg(F.min_by(F.col(value), marked_order).alias("_seq_first"))
-    later = Window.partitionBy(key).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(key).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
     joined = _bridge(
-        inner, key, summary, "_seq_first", later, F.first("_seq_first", ignorenulls=True), "_seq_next_mark"
+        inner, key, summary, "_seq_first", later, F.last("_seq_first", ignorenulls=True), "_seq_next_mark"
     )
     return joined.withColumn(out, F.coalesce("_seq_in", "_seq_next_mark")).drop(
         "_seq_in", "_seq_next_mark", _B

@@ -50,10 +50,11 @@ def _ms(ts) -> int:
     return int(round(ts.timestamp() * 1000))
 
 
-def keyed(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+def keyed(spark: SparkSession, data_dir: str, *extra: str, dedupe: bool = True) -> DataFrame:
     """Typed click records that carry a Uid, keyed by its text: identity,
-    uid, arrival and evt_ms, plus the ``extra`` typed columns asked for."""
-    return R.keyed(B.load_table(spark, data_dir, "log_messages"), ["arrival", "evt_ms", *extra])
+    uid, arrival and evt_ms, plus the ``extra`` typed columns asked for.
+    Aggregates that copies can't change pass ``dedupe=False`` and save a shuffle."""
+    return R.keyed(B.load_table(spark, data_dir, "log_messages"), ["arrival", "evt_ms", *extra], dedupe)
 
 
 def exits(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -67,17 +68,18 @@ def exits(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 def rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed record with its key and the number of records sharing it.
 
-    The per-key counts are joined back on the key; with adaptive execution a
-    hot key's partition is split by the skew-join optimisation.
+    The per-key counts are written out before they are joined back, so both
+    sides of the join are plain exchanges and adaptive execution can split a
+    hot key's partition.
     """
     recs = keyed(spark, data_dir).select("partition_id", "msg_offset", F.col("uid").alias("key"))
-    counts = recs.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    counts = workspace.checkpointed(recs.groupBy("key").agg(F.count(F.lit(1)).alias("records")))
     return recs.join(counts, "key").select("partition_id", "msg_offset", "key", "records")
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's last record to arrive, whatever its event time."""
-    return latest_records(keyed(spark, data_dir, "msg_value"))
+    return latest_records(keyed(spark, data_dir, "msg_value", dedupe=False))
 
 
 def latest_records(recs: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def idle_users(
     """One sweep at ``as_of``: users whose last record by then is more than
     ``timeout_s`` whole seconds old by its event time."""
     as_of_ms = _ms(as_of)
-    recs = keyed(spark, data_dir).where(F.unix_millis("arrival") <= F.lit(as_of_ms))
+    recs = keyed(spark, data_dir, dedupe=False).where(F.unix_millis("arrival") <= F.lit(as_of_ms))
     last = recs.groupBy("uid").agg(
         F.max_by(F.struct("partition_id", "msg_offset", "evt_ms"), F.struct(*X.ORDER)).alias("r")
     )
@@ -113,7 +115,7 @@ def detect_exits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_users_at_stop(spark: SparkSession, data_dir: str, stop=DEFAULT_AS_OF) -> DataFrame:
     """Users a stop at ``stop`` leaves pending: the state a restart keeps."""
-    return X.pending_at(keyed(spark, data_dir), _ms(stop)).select(
+    return X.pending_at(keyed(spark, data_dir, dedupe=False), _ms(stop)).select(
         "uid", "partition_id", "msg_offset", "evt_ms", "exit_ms"
     )
 

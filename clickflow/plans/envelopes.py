@@ -11,7 +11,6 @@ from clickflow.functions import json as J
 from clickflow.operators import envelopes as E
 from clickflow.operators import sequence as S
 from clickflow.operators import sinks as K
-from clickflow.operators.records import ensure_parallelism
 from clickflow.sources import broker as B
 from clickflow.sources import topics as T
 
@@ -32,7 +31,7 @@ def envelope_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output-topic messages with their envelope parsed and checked."""
-    return E.parse(ensure_parallelism(envelope_messages(spark, data_dir)))
+    return E.parse(envelope_messages(spark, data_dir))
 
 
 def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +169,8 @@ def exit_topic_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_topics(spark: SparkSession, data_dir: str, pattern: str = "female-topic|male-topic") -> DataFrame:
     """Messages whose topic matches ``pattern`` over the whole name."""
-    return T.select_topics(envelope_messages(spark, data_dir), pattern).select("topic", "partition_id", "msg_offset")
+    messages = T.select_topics(B.load_table(spark, data_dir, "log_envelopes"), pattern)
+    return B.unique_messages(messages.select("topic", "partition_id", "msg_offset"))
 
 
 def write_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,15 @@ LOG_SCHEMA = T.StructType(
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    Decoding a topic is CPU-bound and row-local.  A large dump has far more
+    splits than task slots; a small one, with few row groups, is dealt out to
+    all slots first.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    slots = spark.sparkContext.defaultParallelism
+    return df.repartition(slots) if name.startswith("log_") and df.rdd.getNumPartitions() < slots else df
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
@@ -77,7 +84,7 @@ def read_log(
     ``starting='earliest'`` returns every message once; ``'latest'`` returns
     only messages that arrived after ``start_time``, as a consumer that joins
     at the end of the topic at that time would see them.  Works the same on a
-    batch or a streaming DataFrame (streams drop copies within a watermark).
+    batch or a streaming DataFrame.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
@@ -86,19 +93,21 @@ def read_log(
             raise ValueError("starting='latest' needs a start_time")
         df = df.where(F.col("broker_time") > F.lit(start_time).cast("timestamp"))
     if df.isStreaming:
-        df = dedupe_stream(df)
+        df = first_deliveries(df)
     else:
         df = unique_messages(df)
     return as_records(df)
 
 
-def dedupe_stream(df: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop redelivered copies from a stream with bounded state.
+def first_deliveries(df: DataFrame) -> DataFrame:
+    """Drop redelivered copies from a stream, however late or out of order its
+    messages come.
 
-    Copies share their broker time, so state for a message identity can be
-    dropped once the watermark on broker time has passed it.
+    A watermark would bound the state but also drop late messages that were
+    never seen before, so the identity of every message is kept.  Use the
+    RocksDB state store for long-running topics.
     """
-    return df.withWatermark("broker_time", delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return df.dropDuplicates(MESSAGE_ID)
 
 
 def stream_dump(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def whole_name(pattern: str) -> str:
     """A regular expression that must match the entire topic name."""
-    return f"^(?:{pattern})$"
+    return rf"\A(?:{pattern})\z"
 
 
 def select_topics(df: DataFrame, pattern: str, column: str = "topic") -> DataFrame:

@@ -26,10 +26,10 @@ def base_dir(spark: SparkSession) -> str:
     if base:
         return base.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        base = tempfile.mkdtemp(prefix="clickflow-")
-        spark.conf.set(CONF, base)
-        spark.sparkContext.setCheckpointDir(base)
-        return base
+        # The setting itself can't change once a session runs.
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickflow-"))
+        return spark.sparkContext.getCheckpointDir()
     raise ValueError(f"set {CONF} to a shared folder (for example on HDFS or object storage)")
 
 
