@@ -10,7 +10,10 @@ sketches differ in more bits than similar sets can differ in words.  What
 remains is verified on the whole sets.
 
 Lines with equal sets are one class and join once, so a line that a third of
-all documents carry costs as much as a rare one.  Everything is DataFrame
+all documents carry costs as much as a rare one.  Lines that differ a little
+from a common one are first compared with the earliest line that shares two
+neighbouring rare words; those that match it are settled and join no further,
+so a large group of them doesn't pair up with itself.  Everything is DataFrame
 expressions.
 """
 
@@ -24,6 +27,8 @@ from clickflow.workspace import checkpointed
 
 #: Words are counted by the last bits of their hash.
 SLOT_BITS = 16
+#: A line looks for its group's earliest line by neighbours among so many of its rarest words.
+LEADING_WORDS = 4
 
 
 def _slot(word_hash: Column) -> Column:
@@ -31,37 +36,64 @@ def _slot(word_hash: Column) -> Column:
 
 
 def _rarity(docs: DataFrame, text: str) -> Column:
-    """The place of each slot from the rarest to the most common, as one array
-    literal of 2^16 numbers, however large the corpus.  A rare word in a common
-    word's slot costs speed, not matches: any fixed order of the words gives
-    the same result."""
+    """The place of each slot from the rarest to the most common, in the top
+    bits of a long, as one array literal of 2^16 numbers, however large the
+    corpus.  A rare word in a common word's slot costs speed, not matches: any
+    fixed order of the words gives the same result."""
     word = docs.select(F.explode(words(F.col(text))).alias("w")).select(_slot(F.xxhash64("w")).alias("slot"))
     counts = {r["slot"]: r["n"] for r in word.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).collect()}
-    places = [0] * (1 << SLOT_BITS)
+    places, half = [0] * (1 << SLOT_BITS), 1 << (SLOT_BITS - 1)  # longs are signed
     for place, slot in enumerate(sorted(range(len(places)), key=lambda s: (counts.get(s, 0), s))):
-        places[slot] = place
-    return F.split(F.lit(",".join(map(str, places))), ",").cast("array<int>")
+        places[slot] = (place - half) << (64 - SLOT_BITS)
+    return F.split(F.lit(",".join(map(str, places))), ",").cast("array<long>")
 
 
 def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
     """Add ``words``: the line's distinct word hashes, rare ones first.  The
     slot's place takes the slot's bits, so no two hashes become equal."""
-    half = 1 << (SLOT_BITS - 1)  # longs are signed
 
-    def key(h: Column) -> Column:
-        return F.shiftleft((rarity[_slot(h)] - half).cast("long"), 64 - SLOT_BITS).bitwiseOR(F.shiftrightunsigned(h, SLOT_BITS))
+    def key(word: Column) -> Column:
+        return rarity[_slot(F.xxhash64(word))].bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), SLOT_BITS))
 
-    ordered = F.sort_array(F.array_distinct(F.transform(F.transform(words(F.col("value")), lambda w: F.xxhash64(w)), key)))
-    return lines.select("doc", "line", F.explode(F.array(ordered)).alias("words"))
+    ordered = F.sort_array(F.array_distinct(F.transform(words(F.col("value")), key)))
+    return lines.withColumn("words", F.explode(F.array(ordered))).drop("value")
 
 
 def _at_least(threshold: float, n: Column) -> Column:
-    return F.ceil(F.round(n * threshold, 6))
+    return F.ceil(n * threshold - 1e-6)
+
+
+def _may_match(threshold: float) -> Column:
+    """Whether the sizes and sketches of lines a and b allow the similarity."""
+    n = F.col("n_a") + F.col("n_b")
+    differ = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
+    return (differ <= n * ((1 - threshold) / (1 + threshold)) + 1e-6) & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-6)
+
+
+def _side(rows: DataFrame, side: str, on: str) -> DataFrame:
+    return rows.select(on, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != on])
+
+
+def _matches(pairs: DataFrame, classes: DataFrame, source: DataFrame, rarity: Column, threshold: float) -> DataFrame:
+    """``set, match``: the later line of each pair that is alike on the whole
+    sets, with the earliest line that it was compared with and matches."""
+    pairs = checkpointed(pairs.select(F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b")).distinct())
+    wanted = pairs.select(F.explode(F.array("set_a", "set_b")).alias("set")).distinct().join(classes.select("set", "first"), "set")
+    by_doc = wanted.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct("first", "set")).alias("at"))
+    values = source.join(by_doc, "doc").select(F.split("text", "\n").alias("lines"), "at")
+    again = values.select(F.explode(F.transform("at", lambda x: F.struct(x["set"].alias("set"), x["first"].alias("first"), F.get("lines", x["first"]["line"]).alias("value")))).alias("x")).select("x.*")
+    # Another text under the same doc_id has other words there.
+    whole = checkpointed(_sets(again, rarity).where(F.xxhash64("words") == F.col("set")).dropDuplicates(["set"]))
+    sides = [whole.select(F.col("set").alias(f"set_{s}"), F.struct("first", "set").alias(f"at_{s}"), F.col("words").alias(f"words_{s}")) for s in "ab"]
+    both = F.size(F.array_intersect("words_a", "words_b"))
+    alike = both >= threshold * (F.size("words_a") + F.size("words_b") - both) - 1e-6
+    found = pairs.join(sides[0], "set_a").join(sides[1], "set_b").where(alike).select(F.least("at_a", "at_b").alias("early"), F.greatest("at_a", "at_b").alias("late"))
+    return checkpointed(found.groupBy("late.set").agg(F.min("early.first").alias("match")))
 
 
 def repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines that match an earlier one: ``doc_id, line`` (from 0)``,
-    first_doc_id, first_line``, the earliest line that it matches.
+    first_doc_id, first_line``, an earlier line that it matches.
 
     Lines match if the Jaccard similarity of their word sets is at least
     ``threshold``; earlier means a smaller doc_id, then a smaller line number.
@@ -73,35 +105,31 @@ def repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "do
     source = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     lines = source.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value")).where(F.col("value").rlike(r"[^\x20\x09-\x0D]"))
     size = F.size("words")
-    prefix = F.slice("words", F.lit(1), (size - _at_least(threshold, size) + 1).cast("int"))
+    # Half of each hash will do to find candidates.
+    prefix = F.transform(F.slice("words", F.lit(1), (size - _at_least(threshold, size) + 1).cast("int")), lambda w: F.shiftright(w, 32).cast("int"))
     sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63).cast("long")).cast("int"))))
     known = checkpointed(_sets(lines, rarity).select("doc", "line", F.xxhash64("words").alias("set"), size.alias("n"), sketch.alias("sketch"), prefix.alias("prefix")))
     classes = checkpointed(known.groupBy("set", "n", "sketch", "prefix").agg(F.min(F.struct("doc", "line")).alias("first")))
 
-    shown = classes.select("set", "n", "sketch", F.posexplode("prefix").alias("at", "word"))
-    a, b = (shown.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "n", "at", "sketch")]) for side in "ab")
-    smaller = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("set_a") < F.col("set_b")))
-    long_enough = F.col("n_a") >= _at_least(threshold, F.col("n_b"))
+    # Most of a large group of alike lines match the group's earliest line.
+    rare = F.least(F.size("prefix"), F.lit(LEADING_WORDS)) - 1
+    neighbours = F.zip_with(F.slice("prefix", F.lit(1), rare), F.slice("prefix", F.lit(2), rare), lambda v, w: F.hash(v, w))
+    keyed = classes.select("set", "n", "sketch", "first", F.explode(neighbours).alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "set", "n", "sketch")).alias("least")).select("key", "least.set", "least.n", "least.sketch")
+    led = _side(leaders, "a", "key").join(_side(keyed.drop("first"), "b", "key"), "key").where((F.col("set_a") != F.col("set_b")) & _may_match(threshold))
+    followers = _matches(led, classes, source, rarity, threshold)
+
+    # The rest are joined with all earlier lines.
+    rest = classes.join(followers, "set", "left_anti")
+    a, b = (_side(c.select("set", F.col("first.doc").alias("doc"), "n", "sketch", F.posexplode("prefix").alias("at", "word")), side, "word") for c, side in ((classes, "a"), (rest, "b")))
     common = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    enough_left = common >= _at_least(threshold / (1 + threshold), F.col("n_a") + F.col("n_b"))
-    differ = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
-    pairs = checkpointed(a.join(b, "word").where(smaller & long_enough & enough_left & differ).select("set_a", "set_b").distinct())
-
-    # Read the whole sets of the candidates' first lines again.
-    wanted = pairs.select(F.explode(F.array("set_a", "set_b")).alias("set")).distinct().join(classes, "set").select("set", "first")
-    by_doc = wanted.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "set")).alias("at"))
-    values = source.join(by_doc, "doc").select("doc", F.split("text", "\n").alias("values"), "at")
-    again = values.select("doc", F.explode(F.transform("at", lambda x: F.struct(x["set"].alias("set"), x["line"].alias("line"), F.col("values")[x["line"]].alias("value")))).alias("x")).select("doc", "x.*")
-    whole = checkpointed(_sets(again.select(F.struct("doc", "line", "set").alias("doc"), "line", "value"), rarity).select("doc.set", F.struct("doc.doc", "doc.line").alias("first"), "words").dropDuplicates(["set"]))
-    sides = [whole.select(F.col("set").alias(f"set_{s}"), F.col("first").alias(f"first_{s}"), F.col("words").alias(f"words_{s}")) for s in "ab"]
-    both = F.size(F.array_intersect("words_a", "words_b"))
-    alike = both >= threshold * (F.size("words_a") + F.size("words_b") - both) - 1e-6
-    similar = pairs.join(sides[0], "set_a").join(sides[1], "set_b").where(alike)
-    later = F.when(F.col("first_a") < F.col("first_b"), F.col("set_b")).otherwise(F.col("set_a"))
-    matched = similar.groupBy(later.alias("set")).agg(F.min(F.least("first_a", "first_b")).alias("match"))
+    enough_left = common >= (F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-6
+    met = a.join(b, "word").where((F.col("doc_a") <= F.col("doc_b")) & (F.col("set_a") != F.col("set_b")) & _may_match(threshold) & enough_left)
+    others = _matches(met, classes, source, rarity, threshold)
 
+    matched = followers.unionByName(others).groupBy("set").agg(F.min("match").alias("match"))
     origin = checkpointed(classes.join(matched, "set", "left").select("set", F.coalesce("match", "first").alias("origin")))
-    found = known.select("doc", "line", "set").join(origin, "set").where(F.struct("doc", "line") != F.col("origin"))
+    found = known.select("doc", "line", "set").join(origin, "set").where((F.col("doc") != F.col("origin.doc")) | (F.col("line") != F.col("origin.line")))
     return found.select(F.col("doc").alias(doc_id), "line", F.col("origin.doc").alias(f"first_{doc_id}"), F.col("origin.line").alias("first_line"))
 
 

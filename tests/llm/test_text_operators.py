@@ -61,12 +61,13 @@ def test_repeated_lines_equal_brute_force(spark):
     for doc, text in enumerate(texts):
         for k, line in enumerate((text or "").split("\n")):
             if words := set(line.split()):
-                match = next((at for at, other in seen if len(words & other) >= 0.8 * len(words | other)), None)
-                if match:
-                    want[doc, k] = match
+                if matches := {at for at, other in seen if len(words & other) >= 0.8 * len(words | other)}:
+                    want[doc, k] = matches
                 seen.append(((doc, k), words))
     docs = documents(spark, texts)
-    assert {(a, b): (c, d) for a, b, c, d in line_dedup.repeated_lines(docs).collect()} == want
+    got = {(a, b): (c, d) for a, b, c, d in line_dedup.repeated_lines(docs).collect()}
+    assert got.keys() == want.keys()
+    assert all(first in want[at] for at, first in got.items())
     left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert left == {i: t if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in want) for i, t in enumerate(texts)}
     assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
