@@ -5,7 +5,7 @@ fixed order from rare to common.  Two sets can only reach a Jaccard similarity
 of t if they share one of their first ``size - ceil(t * size) + 1`` words, so
 only these are joined.  A shared word counts if the sizes allow the similarity
 (length filter) and enough words follow it in both sets (positional filter).
-A 64-bit sketch, in which each word flips one bit, then drops pairs whose
+Two 64-bit sketches, in which each word flips one bit, then drop pairs whose
 sketches differ in more bits than similar sets can differ in words.  What
 remains is verified on the whole sets.
 
@@ -28,7 +28,7 @@ from clickflow.workspace import checkpointed
 #: Words are counted by the last bits of their hash.
 SLOT_BITS = 16
 #: A line looks for its group's earliest line by neighbours among so many of its rarest words.
-LEADING_WORDS = 4
+LEADING_WORDS = 3
 
 
 def _slot(word_hash: Column) -> Column:
@@ -63,11 +63,22 @@ def _at_least(threshold: float, n: Column) -> Column:
     return F.ceil(n * threshold - 1e-6)
 
 
+def _sketch(shift: int) -> Column:
+    """64 bits; each word flips the one that six bits of its hash name."""
+
+    def flip(bits: Column, word: Column) -> Column:
+        place = F.shiftright(word, shift).bitwiseAND(F.lit(63).cast("long")).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate("words", F.lit(0).cast("long"), flip)
+
+
 def _may_match(threshold: float) -> Column:
     """Whether the sizes and sketches of lines a and b allow the similarity."""
     n = F.col("n_a") + F.col("n_b")
-    differ = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
-    return (differ <= n * ((1 - threshold) / (1 + threshold)) + 1e-6) & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-6)
+    most = n * ((1 - threshold) / (1 + threshold)) + 1e-6
+    first, second = (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) <= most for c in ("sketch", "sketch2"))
+    return first & second & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-6)
 
 
 def _side(rows: DataFrame, side: str, on: str) -> DataFrame:
@@ -107,21 +118,20 @@ def repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "do
     size = F.size("words")
     # Half of each hash will do to find candidates.
     prefix = F.transform(F.slice("words", F.lit(1), (size - _at_least(threshold, size) + 1).cast("int")), lambda w: F.shiftright(w, 32).cast("int"))
-    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63).cast("long")).cast("int"))))
-    known = checkpointed(_sets(lines, rarity).select("doc", "line", F.xxhash64("words").alias("set"), size.alias("n"), sketch.alias("sketch"), prefix.alias("prefix")))
-    classes = checkpointed(known.groupBy("set", "n", "sketch", "prefix").agg(F.min(F.struct("doc", "line")).alias("first")))
+    known = checkpointed(_sets(lines, rarity).select("doc", "line", F.xxhash64("words").alias("set"), size.alias("n"), _sketch(0).alias("sketch"), _sketch(6).alias("sketch2"), prefix.alias("prefix")))
+    classes = checkpointed(known.groupBy("set", "n", "sketch", "sketch2", "prefix").agg(F.min(F.struct("doc", "line")).alias("first")))
 
     # Most of a large group of alike lines match the group's earliest line.
     rare = F.least(F.size("prefix"), F.lit(LEADING_WORDS)) - 1
     neighbours = F.zip_with(F.slice("prefix", F.lit(1), rare), F.slice("prefix", F.lit(2), rare), lambda v, w: F.hash(v, w))
-    keyed = classes.select("set", "n", "sketch", "first", F.explode(neighbours).alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "set", "n", "sketch")).alias("least")).select("key", "least.set", "least.n", "least.sketch")
+    keyed = classes.select("set", "n", "sketch", "sketch2", "first", F.explode(neighbours).alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "set", "n", "sketch", "sketch2")).alias("least")).select("key", "least.set", "least.n", "least.sketch", "least.sketch2")
     led = _side(leaders, "a", "key").join(_side(keyed.drop("first"), "b", "key"), "key").where((F.col("set_a") != F.col("set_b")) & _may_match(threshold))
     followers = _matches(led, classes, source, rarity, threshold)
 
     # The rest are joined with all earlier lines.
     rest = classes.join(followers, "set", "left_anti")
-    a, b = (_side(c.select("set", F.col("first.doc").alias("doc"), "n", "sketch", F.posexplode("prefix").alias("at", "word")), side, "word") for c, side in ((classes, "a"), (rest, "b")))
+    a, b = (_side(c.select("set", F.col("first.doc").alias("doc"), "n", "sketch", "sketch2", F.posexplode("prefix").alias("at", "word")), side, "word") for c, side in ((classes, "a"), (rest, "b")))
     common = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
     enough_left = common >= (F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-6
     met = a.join(b, "word").where((F.col("doc_a") <= F.col("doc_b")) & (F.col("set_a") != F.col("set_b")) & _may_match(threshold) & enough_left)
