@@ -30,6 +30,21 @@ def test_exits_of_equal_times_across_batches(spark, scratch_dir):
     assert found == {("1", 0), ("1", 1), ("2", 0), ("3", 1)}
 
 
+def test_latest_records_of_any_stream_without_an_end(spark, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    spark.createDataFrame([click(0, 0, 0, "1"), click(0, 1, 9, "2")], broker.LOG_SCHEMA).write.parquet(f"{source}/0")
+    stream = broker.stream_dump(spark, f"{source}/*")
+    query = jobs.start_merge_latest(spark, stream, out, f"{scratch_dir}/state", trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([click(0, 2, 20, "1")], broker.LOG_SCHEMA).write.parquet(f"{source}/1")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert {(r["uid"], r["msg_offset"]) for r in jobs.read_latest_table(spark, out).collect()} == {("1", 2), ("2", 1)}
+
+
 def test_log_read_as_a_stream_in_reverse(spark, scratch_dir):
     rows = [click(0, n, 3600 * n, "1") for n in range(6)]
     for n, row in enumerate(reversed(rows)):
