@@ -28,7 +28,7 @@ from clickflow.workspace import checkpointed
 #: Words are counted by the last bits of their hash.
 SLOT_BITS = 16
 #: A line looks for its group's earliest line by neighbours among so many of its rarest words.
-LEADING_WORDS = 3
+LEADING_WORDS = 4
 
 
 def _slot(word_hash: Column) -> Column:
