@@ -5,7 +5,7 @@ fixed order from rare to common.  Two sets can only reach a Jaccard similarity
 of t if they share one of their first ``size - ceil(t * size) + 1`` words, so
 only these are joined.  A shared word counts if the sizes allow the similarity
 (length filter) and enough words follow it in both sets (positional filter).
-Two 64-bit sketches, in which each word flips one bit, then drop pairs whose
+A sketch of 128 bits, in which each word flips one, then drops pairs whose
 sketches differ in more bits than similar sets can differ in words.  What
 remains is verified on the whole sets.
 
@@ -53,9 +53,10 @@ def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
     slot's place takes the slot's bits, so no two hashes become equal."""
 
     def key(word: Column) -> Column:
-        return rarity[_slot(F.xxhash64(word))].bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), SLOT_BITS))
+        return rarity[_slot(word)].bitwiseOR(F.shiftrightunsigned(word, SLOT_BITS))
 
-    ordered = F.sort_array(F.array_distinct(F.transform(words(F.col("value")), key)))
+    hashes = F.transform(words(F.col("value")), lambda word: F.xxhash64(word))
+    ordered = F.sort_array(F.array_distinct(F.transform(hashes, key)))
     return lines.withColumn("words", F.explode(F.array(ordered))).drop("value")
 
 
@@ -63,22 +64,22 @@ def _at_least(threshold: float, n: Column) -> Column:
     return F.ceil(n * threshold - 1e-6)
 
 
-def _sketch(shift: int) -> Column:
-    """64 bits; each word flips the one that six bits of its hash name."""
+def _sketch(half: int) -> Column:
+    """One half of 128 bits; each word flips the one that seven bits of its hash name."""
 
     def flip(bits: Column, word: Column) -> Column:
-        place = F.shiftright(word, shift).bitwiseAND(F.lit(63).cast("long")).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        mine = F.shiftright(word, 6).bitwiseXOR(F.lit(half).cast("long")).bitwiseAND(F.lit(1).cast("long"))
+        return bits.bitwiseXOR(F.call_function("shiftleft", mine, word.bitwiseAND(F.lit(63).cast("long")).cast("int")))
 
     return F.aggregate("words", F.lit(0).cast("long"), flip)
 
 
-def _may_match(threshold: float) -> Column:
+def _may_match(threshold: float, n_a: Column, n_b: Column) -> Column:
     """Whether the sizes and sketches of lines a and b allow the similarity."""
-    n = F.col("n_a") + F.col("n_b")
+    n = n_a + n_b
     most = n * ((1 - threshold) / (1 + threshold)) + 1e-6
-    first, second = (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) <= most for c in ("sketch", "sketch2"))
-    return first & second & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-6)
+    first, second = (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ("sketch", "sketch2"))
+    return (first + second <= most) & (F.least(n_a, n_b) >= F.greatest(n_a, n_b) * threshold - 1e-6)
 
 
 def _side(rows: DataFrame, side: str, on: str) -> DataFrame:
@@ -118,7 +119,7 @@ def repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "do
     size = F.size("words")
     # Half of each hash will do to find candidates.
     prefix = F.transform(F.slice("words", F.lit(1), (size - _at_least(threshold, size) + 1).cast("int")), lambda w: F.shiftright(w, 32).cast("int"))
-    known = checkpointed(_sets(lines, rarity).select("doc", "line", F.xxhash64("words").alias("set"), size.alias("n"), _sketch(0).alias("sketch"), _sketch(6).alias("sketch2"), prefix.alias("prefix")))
+    known = checkpointed(_sets(lines, rarity).select("doc", "line", F.xxhash64("words").alias("set"), size.alias("n"), _sketch(0).alias("sketch"), _sketch(1).alias("sketch2"), prefix.alias("prefix")))
     classes = checkpointed(known.groupBy("set", "n", "sketch", "sketch2", "prefix").agg(F.min(F.struct("doc", "line")).alias("first")))
 
     # Most of a large group of alike lines match the group's earliest line.
@@ -126,15 +127,17 @@ def repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "do
     neighbours = F.zip_with(F.slice("prefix", F.lit(1), rare), F.slice("prefix", F.lit(2), rare), lambda v, w: F.hash(v, w))
     keyed = classes.select("set", "n", "sketch", "sketch2", "first", F.explode(neighbours).alias("key"))
     leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "set", "n", "sketch", "sketch2")).alias("least")).select("key", "least.set", "least.n", "least.sketch", "least.sketch2")
-    led = _side(leaders, "a", "key").join(_side(keyed.drop("first"), "b", "key"), "key").where((F.col("set_a") != F.col("set_b")) & _may_match(threshold))
+    led = _side(leaders, "a", "key").join(_side(keyed.drop("first"), "b", "key"), "key").where((F.col("set_a") != F.col("set_b")) & _may_match(threshold, F.col("n_a"), F.col("n_b")))
     followers = _matches(led, classes, source, rarity, threshold)
 
-    # The rest are joined with all earlier lines.
-    rest = classes.join(followers, "set", "left_anti")
-    a, b = (_side(c.select("set", F.col("first.doc").alias("doc"), "n", "sketch", "sketch2", F.posexplode("prefix").alias("at", "word")), side, "word") for c, side in ((classes, "a"), (rest, "b")))
-    common = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    enough_left = common >= (F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-6
-    met = a.join(b, "word").where((F.col("doc_a") <= F.col("doc_b")) & (F.col("set_a") != F.col("set_b")) & _may_match(threshold) & enough_left)
+    # The rest are joined with all earlier lines.  A settled line has a negative
+    # size, which no length filter lets through as the later one; so both sides
+    # are the same rows, and Spark shuffles them once.
+    settled = classes.join(followers, "set", "left").withColumn("n", F.when(F.col("match").isNull(), F.col("n")).otherwise(-F.col("n")))
+    keyed = settled.select("set", F.col("first.doc").alias("doc"), "n", "sketch", "sketch2", F.posexplode("prefix").alias("at", "word"))
+    n_a, n_b = F.abs("n_a"), F.col("n_b")
+    enough_left = F.least(n_a - F.col("at_a"), n_b - F.col("at_b")) >= (n_a + n_b) * (threshold / (1 + threshold)) - 1e-6
+    met = _side(keyed, "a", "word").join(_side(keyed, "b", "word"), "word").where((F.col("doc_a") <= F.col("doc_b")) & (F.col("set_a") != F.col("set_b")) & _may_match(threshold, n_a, n_b) & enough_left)
     others = _matches(met, classes, source, rarity, threshold)
 
     matched = followers.unionByName(others).groupBy("set").agg(F.min("match").alias("match"))
