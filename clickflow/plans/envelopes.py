@@ -119,24 +119,25 @@ def sink_load_job(spark: SparkSession, data_dir: str, pattern: str = "female-top
     loaded rows, one per message and table column."""
     envs = T.select_topics(parsed_envelopes(spark, data_dir), pattern)
     catalog = T.select_topics(_catalog(spark, data_dir), pattern, column="table_name")
-    rows, _, _ = K.load(envs, catalog)
-    return rows
+    out = workspace.run_dir(spark, "sink_load_job")
+    K.load(envs, catalog, out)
+    return K.read_values(spark, out)
 
 
 def append_table(spark: SparkSession, data_dir: str, topic: str = "male-topic") -> DataFrame:
     """Load one topic into a new keyless table created on first load."""
     envs = parsed_envelopes(spark, data_dir).where(F.col("topic") == F.lit(topic))
-    empty = spark.createDataFrame([], K.CATALOG_SCHEMA)
-    rows, _, _ = K.load(envs, empty, case_clash=False)
-    return rows
+    out = workspace.run_dir(spark, "append_table")
+    K.load(envs, None, out, case_clash=False)
+    return K.read_values(spark, out)
 
 
 def evolve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final columns of every sink table after loading all envelopes hour by
     hour, with the hour that added each new column."""
-    fields = K.field_rows(parsed_envelopes(spark, data_dir))
-    cols = K.table_columns(fields, _catalog(spark, data_dir))
-    return cols.select(
+    out = workspace.run_dir(spark, "evolve_table")
+    K.load(parsed_envelopes(spark, data_dir), _catalog(spark, data_dir), out)
+    return K.read_columns(spark, out).select(
         "table_name",
         "column_name",
         "column_type",
