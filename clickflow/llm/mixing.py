@@ -52,17 +52,22 @@ def share_out(nodes: DataFrame, parents: list[str], budget: Column) -> DataFrame
     )
 
 
-def weigh(column: str, weights: dict[str, float] | None) -> Column:
-    """A name's weight: as given, 0 if others are given but not it; without
-    weights every name weighs the same."""
+def weigh(column: str, weights: dict[str | None, float] | None) -> Column:
+    """A name's weight: as given; a name without a weight of its own has that of
+    the entry ``None``, or else the least one over 0.  Without weights every name
+    weighs the same."""
     if not weights:
         return F.lit(1.0)
-    return reduce(lambda rest, item: F.when(F.col(column) == item[0], F.lit(float(item[1]))).otherwise(rest), weights.items(), F.lit(0.0))
+    others = weights.get(None, min((w for w in weights.values() if w > 0), default=0))
+    named = [(name, w) for name, w in weights.items() if name is not None]
+    return reduce(lambda rest, item: F.when(F.col(column) == item[0], F.lit(float(item[1]))).otherwise(rest), named, F.lit(float(others)))
 
 
-def leaf_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], total: Column, epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, weights: dict[str, dict[str | None, float]], total: Column, epochs: int) -> DataFrame:
     """``leaves(domain, language, source, tokens)`` with each one's ``share``."""
-    room = (F.col("tokens") * epochs).cast("double")
+    # What a weight of 0 leaves out can't use any budget of the nodes above it.
+    used = reduce(lambda a, b: a & b, [weigh(name, weights.get(name)) > 0 for name in LEVELS])
+    room = F.when(used, F.col("tokens") * epochs).otherwise(0).cast("double")
     level = leaves.withColumn("room", room)
     trees = [level]
     for depth in (2, 1):
@@ -81,7 +86,7 @@ def leaf_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], total:
 
 def mix_sources(
     docs: DataFrame,
-    weights: dict[str, dict[str, float]],
+    weights: dict[str, dict[str | None, float]],
     *,
     domain: Column,
     language: str = "lang",
@@ -95,7 +100,8 @@ def mix_sources(
     """The rows of ``docs`` that make up the mix, with ``epoch`` (from 0).
 
     ``weights`` gives the weights of names for ``domain``, ``language`` and
-    ``source``; a level without weights splits evenly.  ``keep`` is the size of
+    ``source``, and under ``None`` that of each name not listed; only a weight of
+    0 leaves a name out.  A level without weights splits evenly.  ``keep`` is the size of
     the mix as a share of all tokens (white-space separated words).  A document
     comes once for each epoch that it is chosen in, at most ``epochs`` times.
     Null names are a group like any other, under the name ''.  Documents

@@ -12,7 +12,8 @@ from clickflow.llm import disclosure, html_text, line_dedup, mixing, near_join,
 from clickflow.llm import top_k as search
 
 #: Token shares of the mix: twice as much curated text as crawled text, half of it English.
-MIX = {"domain": {"crawl": 1, "curated": 2}, "language": {"en": 3, "de": 1, "fr": 1, "es": 1}}
+#: Any other language, and text without one, weighs as much as German.
+MIX = {"domain": {"crawl": 1, "curated": 2}, "language": {"en": 3, "de": 1, "fr": 1, "es": 1, None: 1}}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

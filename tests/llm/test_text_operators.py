@@ -176,6 +176,17 @@ def test_mix_meets_weights_and_passes_shortages_on(spark):
     assert mixing.mix_sources(docs.limit(0), {}, domain=F.lit("d")).count() == 0
 
 
+def test_mix_keeps_names_without_a_weight_and_loses_no_budget(spark):
+    docs = documents(spark, ["one two three four five"] * 400)
+    lang = F.when(F.col("doc_id") < 10, None).when(F.col("doc_id") < 20, "xx").when(F.col("doc_id") < 200, "no").otherwise("en")
+    docs = docs.withColumn("lang", lang).withColumn("source", F.when(F.col("doc_id") < 220, "a").otherwise("b"))
+    for rest in ({}, {None: 1}):
+        mixed = mixing.mix_sources(docs, {"language": {"en": 3, "no": 0} | rest}, domain=F.col("source"), keep=0.5, epochs=1)
+        count = {r["lang"]: r["n"] for r in mixed.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+        # Domain a has 40 usable documents for its share of 100; b takes over the other 60.
+        assert count == {None: 10, "xx": 10, "en": 180}
+
+
 def test_token_counts_follow_edits(spark):
     rng = random.Random(8)
     count = lambda t: len(tokens.load_encoder(os.environ["TOKENIZER_DIR"])(t))
