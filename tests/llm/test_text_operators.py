@@ -115,6 +115,17 @@ def test_toxicity_sees_through_disguise_on_held_out_texts(spark):
     assert [score[i] >= 0.3 for i in range(400, 406)] == [True, True, True, False, False, False]
 
 
+def test_toxicity_reads_several_words_in_one_run_of_letters(spark):
+    rng = random.Random(9)
+    plain = "the a you are is of house garden river walks under green old stone paper".split()
+    texts = [" ".join(rng.choices(plain, k=20)) + (" snargle" if i % 4 == 0 else "") for i in range(200)]  # a made-up insult
+    spaced = [" ".join("".join(t.split())) for t in ("the old house is green and you are a snargle of the river", "the old house is green and you are under the old paper")]
+    texts += ["you are a s n a r g l e", "you are\na 5 n 4 r g l e", *spaced]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(documents(spark, texts), labels).collect()}
+    assert [score[i] >= 0.3 for i in range(200, 204)] == [True, True, True, False]
+
+
 def test_personal_data_and_the_words_that_reveal_it(spark):
     # Made-up addresses and numbers.
     texts = [f"{sentence(random.Random(i), 6)} abc{'xyz'[i % 3]} Zanzibar ann@mail.example.org today" for i in range(5)]
