@@ -3,7 +3,8 @@
 A page is read as a row of words and tags.  Words score above zero where pages
 usually keep their text and below it elsewhere; tags score below zero.  One
 linear scan finds the contiguous region with the highest sum, and its words are
-the text.  Parts that never belong to an article, such as menus, forms or
+the text.  Tags within an element that the author marked as the article cost
+nothing, as they can't tell where its text ends.  Parts that never belong to an article, such as menus, forms or
 reader comments, are left out of the region.
 
 The scores are log-odds counted over labelled pages: pages whose author marked
@@ -119,7 +120,8 @@ def main_text(page: str, score: dict[str, float]) -> str:
         if outside:
             continue
         if kind != "text":
-            total += score.get(value, -0.5)
+            # An article's own lists, links and tables don't end it.
+            total += 0 if marked else score.get(value, -0.5)
         else:
             # Where the author marked the text, words elsewhere count against a region.
             total += (score[""] if marked or not labelled else -1) * len(value.split())

@@ -218,6 +218,8 @@ def test_token_counts_follow_edits(spark):
     [
         ("<nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>Some <b>bo</b>ld words<br>here<div class='ad'>Buy now</div><p>End.</article><footer>Imprint of us</footer>", "A & B Some bold words here End."),
         ("<body><div class='menu'><a>x</a></div><div><p>Text without an article element stands here.</p></div><div id='comments'><p>First! Great post, thanks a lot.</p></div>", "Text without an article element stands here."),
+        ("<article><p>Three words here<ul><li>One<li>Two<li>Three</ul><p><a>Linked end</a></article><div><a>Menu</a></div>", "Three words here One Two Three Linked end"),
+        ("<article><p>Before it" + "<div><a>x</a></div>" * 50 + "<p>After it</article>", "Before it " + "x " * 50 + "After it"),
         ("<script>var a='</p>'</script>", ""),
         ("", ""),
         ("a < b and plain words", "a < b and plain words"),
