@@ -38,12 +38,19 @@ OUTSIDE_NAMES = {
 }
 #: ... unless the name is that of a wrapper, such as ``content with-sidebar``.
 WRAPPER_NAMES = {"with", "has", "no", "without", "main", "content", "article", "post", "entry", "body", "page", "container", "wrap", "wrapper", "layout"}
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: Words that make a compound of the outside names, such as ``related-posts``.  Inside an article, other compounds are its own subjects.
+COMPOUND = {"area", "articles", "bar", "block", "box", "button", "buttons", "form", "icons", "item", "items", "link", "links", "list", "posts", "section", "signup", "slot", "stories", "this", "unit"}
+NAMES = re.compile(r"(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MAIN = {"article", "main"}
 
 
-def _named_outside(attributes: str) -> bool:
-    parts = [set(re.split(r"[^a-z]+", word.lower())) for value in NAMES.findall(attributes) for word in value.strip("\"'").split()]
+def _named_outside(name: str, attributes: str, marked: bool) -> bool:
+    # The id of a heading is made from its text.
+    values = [value for kind, value in NAMES.findall(attributes) if name not in HEADINGS or kind.lower() != "id"]
+    parts = [set(re.split(r"[^a-z]+", word.lower())) - {""} for value in values for word in value.strip("\"'").split()]
+    if marked:
+        return any(p & OUTSIDE_NAMES and p <= OUTSIDE_NAMES | COMPOUND for p in parts)
     return any(p & OUTSIDE_NAMES and not p & WRAPPER_NAMES for p in parts)
 
 
@@ -74,7 +81,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                         break
             continue
         # A header inside an article holds its headline.
-        left_out = outside or name in OUTSIDE or (name == "header" and not marked) or (name not in ("body", "html", "main") and _named_outside(found[3]))
+        left_out = outside or name in OUTSIDE or (name == "header" and not marked) or (name not in ("body", "html", "main") and _named_outside(name, found[3], marked))
         yield kind, name, left_out, marked
         if name in RAW:
             closing = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)

@@ -220,6 +220,12 @@ def test_token_counts_follow_edits(spark):
         ("<body><div class='menu'><a>x</a></div><div><p>Text without an article element stands here.</p></div><div id='comments'><p>First! Great post, thanks a lot.</p></div>", "Text without an article element stands here."),
         ("<article><p>Three words here<ul><li>One<li>Two<li>Three</ul><p><a>Linked end</a></article><div><a>Menu</a></div>", "Three words here One Two Three Linked end"),
         ("<article><p>Before it" + "<div><a>x</a></div>" * 50 + "<p>After it</article>", "Before it " + "x " * 50 + "After it"),
+        (
+            "<article><h2 id='related-work'>Related work</h2><section id='comments-on-the-law'>On the law</section><p class='share-price'>It rose</p>"
+            "<div class='related-posts'>Read more</div><div class='share'>Send</div><h2 id='comments'>Comments</h2></article>",
+            "Related work On the law It rose Comments",
+        ),
+        ("<div><h2 id='social-history'>Social history</h2><p>of the town</p></div>", "Social history of the town"),
         ("<script>var a='</p>'</script>", ""),
         ("", ""),
         ("a < b and plain words", "a < b and plain words"),
