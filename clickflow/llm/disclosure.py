@@ -3,12 +3,12 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form.  Removing them is not enough when a word beside them identifies
 the same person.  How much a term reveals of a protected value follows from
-the corpus: over the distinct contexts of all protected values, it is the
-pointwise mutual information of term and value, as a share of the value's own
-information content.  1 means that the term occurs with that value alone.
-Terms at or over a disclosure threshold are findings of the kind ``term``.
+the corpus: over all its texts, it is the pointwise mutual information of term
+and value, as a share of the value's own information content.  1 means that the
+term occurs with that value alone.  Terms at or over a disclosure threshold are
+findings of the kind ``term`` wherever they stand in a text with the value.
 
-Copies of a text repeat its contexts, so each distinct context counts once.
+Copies say nothing new, so each distinct text and context counts once.
 """
 
 from __future__ import annotations
@@ -76,47 +76,95 @@ def _context(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
     return [(m[0].lower(), *m.span()) for m in before + after]
 
 
+def _words(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The words outside of the protected values."""
+    parts, at = [], 0
+    for a, b in sorted((a, b) for _, a, b in found):
+        if b > at:
+            parts += [text[at:a], " " * (b - max(a, at))]
+            at = b
+    return [(m[0].lower(), *m.span()) for m in _WORD.finditer("".join([*parts, text[at:]]))]
+
+
+def _mark(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 _SPAN = pa.struct([("kind", pa.string()), ("from", pa.int64()), ("to", pa.int64())])
-_NEAR = pa.struct([("value", pa.string()), ("context", pa.int64()), ("terms", pa.list_(pa.struct([("term", pa.string()), ("from", pa.int64()), ("to", pa.int64())])))])
+_NEAR = pa.struct([("value", pa.string()), ("context", pa.int64()), ("terms", pa.list_(pa.string()))])
+SPANS = "array<struct<kind:string,`from`:long,`to`:long>>"
+FOUND = f"doc_id long, mark long, spans {SPANS}, near array<struct<value:string,context:long,terms:array<string>>>, text string"
 
 
 def _find(batches):
     for batch in batches:
-        spans, near = [], []
+        marks, spans, near, texts = [], [], [], []
         for value in batch["text"]:
             text = value.as_py() or ""
             found = protected_spans(text)
+            marks.append(_mark(text) if text else None)
             spans.append([{"kind": k, "from": a, "to": b} for k, a, b in found])
             around = []
             for _, a, b in found:
-                terms = [t for t in _context(text, a, b) if not any(x < t[2] and t[1] < y for _, x, y in found)]
-                words = " ".join(t for t, *_ in terms)
-                mark = int.from_bytes(hashlib.blake2b(words.encode(), digest_size=8).digest(), "little", signed=True)
-                around.append({"value": text[a:b].lower(), "context": mark, "terms": [{"term": t, "from": x, "to": y} for t, x, y in terms]})
+                terms = [t for t, x, y in _context(text, a, b) if not any(c < y and x < d for _, c, d in found)]
+                around.append({"value": text[a:b].lower(), "context": _mark(" ".join(terms)), "terms": terms})
             near.append(around)
-        yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], pa.array(spans, pa.list_(_SPAN)), pa.array(near, pa.list_(_NEAR))], ["row", "doc_id", "spans", "near"])
+            texts.append(text if found else None)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(marks, pa.int64()), pa.array(spans, pa.list_(_SPAN)), pa.array(near, pa.list_(_NEAR)), pa.array(texts, pa.string())], ["doc_id", "mark", "spans", "near", "text"])
+
+
+def _vocabulary(batches):
+    """The distinct words of each text."""
+    for batch in batches:
+        texts = [t for t in batch["text"].to_pylist() if t]
+        words = [list({w for w, *_ in _words(t, protected_spans(t))}) for t in texts]
+        yield pa.RecordBatch.from_arrays([pa.array(map(_mark, texts), pa.int64()), pa.array(words, pa.list_(pa.string()))], ["mark", "terms"])
+
+
+def _add_terms(batches):
+    """Every place of a text's disclosing terms, after its other spans."""
+    for batch in batches:
+        spans = []
+        for text, terms, own in zip(batch["text"].to_pylist(), batch["terms"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+            if terms:
+                telling = set(terms)
+                own = own + [{"kind": "term", "from": a, "to": b} for w, a, b in _words(text, [(s["kind"], s["from"], s["to"]) for s in own]) if w in telling]
+            spans.append(own)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, pa.list_(_SPAN))], ["doc_id", "spans"])
 
 
-FOUND = "row long, doc_id long, spans array<struct<kind:string,`from`:long,`to`:long>>, near array<struct<value:string,context:long,terms:array<struct<term:string,`from`:long,`to`:long>>>>"
+def _sized(table: DataFrame, most: int = 500_000) -> DataFrame:
+    """The table, computed, and broadcast in joins if it is small."""
+    table = checkpointed(table)
+    return F.broadcast(table) if table.count() <= most else table
 
 
-def disclosing_terms(near: DataFrame, threshold: float, support: int) -> DataFrame:
-    """(value, term, disclosure) for the terms that reveal a protected value.
+def disclosing_terms(near: DataFrame, texts: DataFrame, total: int, threshold: float, support: int) -> DataFrame:
+    """(mark, term) for the terms that reveal a protected value of a text.
 
-    ``near`` has a row per protected value in a text: value, context, terms.
-    At least ``support`` distinct contexts must show the two together.
+    ``near`` has a row per protected value in a text: mark, value, context,
+    terms.  At least ``support`` distinct contexts must show the two together.
+    How often terms occur is counted over all ``texts``, of which ``total`` are
+    distinct.
     """
-    contexts = checkpointed(near.groupBy("value", "context").agg(F.first("terms").alias("terms")))
-    total = contexts.count()
-    pairs = contexts.select("value", F.explode(F.array_distinct(F.transform("terms", lambda t: t["term"]))).alias("term"))
-    together = pairs.groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    by_term = together.groupBy("term").agg(F.sum("n_both").alias("n_term"))
-    by_value = contexts.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-    information = F.log2(F.lit(float(total)) / F.col("n_value"))
-    shared = F.log2(F.col("n_both") * float(total) / (F.col("n_value") * F.col("n_term")))
-    often = together.where(F.col("n_both") >= support)
-    scored = often.join(by_value, "value").join(by_term, "term").where(information > 0)
-    return scored.select("value", "term", (shared / information).alias("disclosure")).where(F.col("disclosure") >= threshold)
+    contexts = near.groupBy("value", "context").agg(F.first("terms").alias("terms"))
+    pairs = contexts.select("value", F.explode(F.array_distinct("terms")).alias("term"))
+    often = checkpointed(pairs.groupBy("value", "term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= support).select("value", "term"))
+    words = texts.mapInArrow(_vocabulary, "mark long, terms array<string>").select("mark", F.explode("terms").alias("term"))
+    places = checkpointed(words.join(_sized(often.select("term").distinct()), "term").distinct())
+    holders = checkpointed(near.select("value", "mark").distinct())
+    by_term = places.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    by_value = holders.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+
+    def disclosure(n_both: Column) -> Column:
+        shared = F.log2(n_both * float(total) / (F.col("n_value") * F.col("n_term")))
+        return shared / F.log2(F.lit(float(total)) / F.col("n_value"))
+
+    # Terms that are too common to reveal the value, even if all its texts had them, go first.
+    likely = often.join(by_value, "value").join(by_term, "term").where((F.col("n_value") < total) & (disclosure(F.least("n_value", "n_term")) >= threshold))
+    both = checkpointed(_sized(likely).join(places, "term").join(holders, ["value", "mark"]))
+    telling = both.groupBy("value", "term", "n_value", "n_term").agg(F.count(F.lit(1)).alias("n_both")).where(disclosure(F.col("n_both")) >= threshold)
+    return both.join(_sized(telling.select("value", "term")), ["value", "term"]).select("mark", "term").distinct()
 
 
 def find_disclosures(docs: DataFrame, *, threshold: float = 0.8, support: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -125,14 +173,13 @@ def find_disclosures(docs: DataFrame, *, threshold: float = 0.8, support: int =
     ip, card, phone, term and then by place.  Null and empty texts have none.
     """
     ship_package(docs.sparkSession)
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     found = checkpointed(source.mapInArrow(_find, FOUND))
-    near = found.where(F.size("near") > 0).select("row", F.explode("near").alias("n")).select("row", "n.*")
-    telling = disclosing_terms(near, threshold, support)
-    marks = near.select("row", "value", F.explode("terms").alias("t")).select("row", "value", "t.*").join(telling, ["value", "term"])
-    term = F.struct(F.lit("term").alias("kind"), F.col("from"), F.col("to"))
-    added = marks.groupBy("row").agg(F.sort_array(F.collect_set(term)).alias("terms"))
-    return found.join(added, "row", "left").select("doc_id", F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<kind:string,`from`:long,`to`:long>>"))).alias("spans"))
+    near = found.where(F.size("near") > 0).select("mark", F.explode("near").alias("n")).select("mark", "n.*")
+    total = found.where("mark is not null").select("mark").distinct().count()
+    telling = disclosing_terms(near, source.select("text"), total, threshold, support)
+    by_text = _sized(telling.groupBy("mark").agg(F.collect_set("term").alias("terms")))
+    return found.join(by_text, "mark", "left").select("doc_id", "spans", "text", "terms").mapInArrow(_add_terms, f"doc_id long, spans {SPANS}")
 
 
 def listed(spans: Column) -> Column:

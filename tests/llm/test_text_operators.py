@@ -141,6 +141,17 @@ def test_personal_data_and_the_words_that_reveal_it(spark):
     assert clean == "today we met [email] about things"
 
 
+def test_revealing_words_are_found_in_the_whole_text_and_weighed_over_the_corpus(spark):
+    # Made-up addresses and names.
+    far = "Zanzibar. " + sentence(random.Random(1), 60)
+    texts = [f"{far} {i} Zanzibar keeper ann@mail.example.org {'pqr'[i % 3] * 4}" for i in range(4)]
+    texts += [f"{sentence(random.Random(2), 60)} write to ann@mail.example.org. {sentence(random.Random(3), 60)} Zanzibar"]
+    texts += [f"the keeper of house {i} sleeps" for i in range(60)]
+    found = disclosure.find_disclosures(documents(spark, texts)).collect()
+    terms = {r["doc_id"]: [texts[r["doc_id"]][s["from"] : s["to"]] for s in r["spans"] if s["kind"] == "term"] for r in found}
+    assert terms == {i: ["Zanzibar"] * (2 if i < 4 else 1 if i == 4 else 0) for i in range(65)}
+
+
 def test_quality_ledger_and_ablations(spark):
     rng = random.Random(6)
     repeat = "a b c d " * 30
