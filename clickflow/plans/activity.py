@@ -210,8 +210,8 @@ def pending_per_sweep(spark: SparkSession, data_dir: str, period_ms: int = X.PER
     A record governs the sweeps from its arrival until the key's next
     arrival, and keeps its key pending until its own sweep.  Each record
     adds +1 at the first sweep it keeps pending and -1 where that stops; the
-    deltas are summed per sweep (partial aggregation) and a running sum over
-    the sweep grid gives the pending count.  The grid has one row per sweep
+    deltas are summed per sweep (partial aggregation) and running sums over
+    blocks of the sweep grid give the pending count.  The grid has one row per sweep
     of the covered time span, independent of the number of records.
     """
     marked = X.mark_exits(keyed(spark, data_dir), period_ms=period_ms)
@@ -234,18 +234,45 @@ def pending_per_sweep(spark: SparkSession, data_dir: str, period_ms: int = X.PER
             F.max("e.s").alias("starts"),
         )
     )
-    # Bounds of the sweep grid, as scalar subqueries over the small per-sweep table.
-    lo = per_sweep.where("starts = 1").agg(F.min("sweep_ms")).scalar()
-    hi = per_sweep.where("exits > 0").agg(F.max("sweep_ms")).scalar()
-    grid = marked.sparkSession.range(1).select(
-        F.explode(F.sequence(lo, hi, F.lit(period_ms).cast("bigint"))).alias("sweep_ms")
+    lo, hi = per_sweep.agg(F.min(F.when(F.col("starts") == 1, F.col("sweep_ms"))), F.max(F.when(F.col("exits") > 0, F.col("sweep_ms")))).first()
+    return _over_grid(per_sweep, lo, hi, period_ms)
+
+
+#: Sweeps in a block; with the default period that is over two days.
+SWEEPS = 4096
+
+
+def _over_grid(per_sweep: DataFrame, lo: int | None, hi: int | None, period_ms: int) -> DataFrame:
+    """Exits and pending users at every sweep from ``lo`` to ``hi``.
+
+    The deltas are summed per block of sweeps, and each block then continues
+    from the total before it.  Only blocks in which something happens need a
+    running sum, so a far exit costs no more than the rows that lead to it.
+    """
+    spark = per_sweep.sparkSession
+    width = SWEEPS * period_ms
+    n_blocks = 0 if lo is None or hi is None else (hi - lo) // width + 1
+    inside = per_sweep.where(F.col("sweep_ms").between(lo or 0, hi or 0))
+    sums = inside.groupBy(F.expr(f"(sweep_ms - {lo or 0}L) div {width}L").alias("block")).agg(F.sum("delta").alias("change"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block: small enough for one task even if the grid spans thousands of years.
+    blocks = workspace.checkpointed(
+        spark.range(n_blocks).withColumnRenamed("id", "block").join(sums, "block", "left").withColumn("before", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+    )
+    first = F.lit(lo or 0).cast("bigint") + F.col("block") * width
+    last = F.least(first + (width - period_ms), F.lit(hi or 0).cast("bigint"))
+    grid = (
+        blocks.repartition(max(1, n_blocks // 256), "block")
+        .select("block", "before", "change", F.explode(F.sequence(first, last, F.lit(period_ms).cast("bigint"))).alias("sweep_ms"))
     )
-    running = Window.orderBy("sweep_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return grid.join(per_sweep, "sweep_ms", "left").select(
+    running = Window.partitionBy("block").orderBy("sweep_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    busy = grid.where("change is not null").join(inside, "sweep_ms", "left").select(
         "sweep_ms",
         F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits"),
-        F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("pending"),
+        (F.col("before") + F.sum(F.coalesce("delta", F.lit(0))).over(running)).cast("bigint").alias("pending"),
     )
+    quiet = grid.where("change is null").select("sweep_ms", F.lit(0).cast("bigint").alias("exits"), F.col("before").cast("bigint").alias("pending"))
+    return busy.unionAll(quiet)
 
 
 # ------------------------------------------------------------------ reports
