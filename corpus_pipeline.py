@@ -32,9 +32,16 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of near copies the document with the smallest id stays."""
-    others = checkpointed(near_documents(docs).where("doc_id <> class_id").select("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of each class of near copies one row stays, of the smallest id.
+
+    Ids may repeat, so rows get a key of their own, written out to hold it."""
+    folder = run_dir(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    classes = near_documents(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct("doc_id", "_row"))
+    kept = checkpointed(classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickflow.llm import disclosure, html_text, line_dedup, mixing, near_join, packing, quality, tokens, toxicity
 from clickflow.llm.top_k import top_k
 
@@ -92,6 +93,14 @@ def test_near_documents_equal_brute_force(spark):
     assert near_join.near_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_of_near_copies_stays(spark):
+    rng = random.Random(10)
+    a, b = sentence(rng, 100), sentence(rng, 100)
+    rows = [(5, a), (1, a), (1, a), (2, edited(rng, a, 1)), (2, b)]
+    docs = spark.createDataFrame([(i, t, "en", "src0", len(t)) for i, t in rows], DOCS)
+    assert sorted((r["doc_id"], r["text"]) for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == [(1, a), (2, b)]
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_join.plan_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 96
