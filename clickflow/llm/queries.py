@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import disclosure, html_text, line_dedup, mixing, near_join, packing, quality, toxicity
+from clickflow.llm import alignment, disclosure, html_text, line_dedup, mixing, near_join, packing, quality, simhash, toxicity
 from clickflow.llm import top_k as search
 
 #: Token shares of the mix: twice as much curated text as crawled text, half of it English.
@@ -82,3 +82,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     found = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.learn_weights(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document: their groups, and how usual the
+    token pairs are that end together."""
+    aligned = alignment.align_tokens(table(spark, data_dir, "documents"))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    scores = [F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_links", "n_best", "count_sum")]
+    return aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", groups).join(alignment.score_links(aligned), "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *scores, "groups_sha256")
+
+
+def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the smallest doc_id that near
+    fingerprints lead to."""
+    found = simhash.near_copies(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

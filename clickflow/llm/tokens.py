@@ -27,28 +27,42 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: Text that the vocabulary's own tokenizer reads as one control token.
 CONTROL = "<|endoftext|>"
 
-_ENCODERS: dict[str, Callable[[str], list[int]]] = {}
+#: The split pattern of the fast encoder gives up within very long white space.
+LONG_BLANK = re.compile(r"\s{10000}")
 
+_ENCODERS: dict[tuple[str, bool], Callable[[str], list[int]]] = {}
 
-def load_encoder(folder: str) -> Callable[[str], list[int]]:
+
+def load_encoder(folder: str, *, control: bool = True) -> Callable[[str], list[int]]:
     """The function text -> ids of ``byte_bpe_50k`` in ``folder``, kept for the
-    life of the worker process."""
-    if folder not in _ENCODERS:
+    life of the worker process.  Without ``control``, a control token's name
+    within a text is ordinary text."""
+    if (folder, control) not in _ENCODERS:
         import tiktoken
+        import tokenizers
 
-        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = token_ranks(folder)
         coder = tiktoken.Encoding("byte_bpe_50k", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={CONTROL: len(ranks)})
+        patient = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        patient.encode_special_tokens = not control
 
         def encode(text: str) -> list[int]:
-            return coder.encode(text, allowed_special="all") if CONTROL in text else coder.encode_ordinary(text)
+            if len(text) >= 10000 and LONG_BLANK.search(text):
+                return patient.encode(text, add_special_tokens=False).ids
+            return coder.encode(text, allowed_special="all") if control and CONTROL in text else coder.encode_ordinary(text)
+
+        _ENCODERS[folder, control] = encode
+    return _ENCODERS[folder, control]
+
 
-        _ENCODERS[folder] = encode
-    return _ENCODERS[folder]
+def token_ranks(folder: str) -> dict[bytes, int]:
+    """The bytes of each token of ``byte_bpe_50k`` and its id."""
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 #: A letter, then one blank and a letter: the blank always starts a pre-token.
-_SAFE = re.compile(r"(?<=[^\W\d_])(?= [^\W\d_])")
+SAFE_CUT = re.compile(r"(?<=[^\W\d_])(?= [^\W\d_])")
 LEAF = 512
 
 
@@ -57,7 +71,7 @@ def split_safely(text: str, size: int = LEAF) -> Iterator[str]:
     text without such places stays whole."""
     start = 0
     while start < len(text):
-        found = _SAFE.search(text, start + size)
+        found = SAFE_CUT.search(text, start + size)
         end = found.start() if found else len(text)
         yield text[start:end]
         start = end
@@ -116,10 +130,10 @@ class TokenTree:
         last, high = self.leaf_at(start + removed)
         high += self.chars[last]
         shift = len(added) - removed
-        while low and not _SAFE.match(new, low):
+        while low and not SAFE_CUT.match(new, low):
             first -= 1
             low -= self.chars[first]
-        while high < len(text) and not _SAFE.match(new, high + shift):
+        while high < len(text) and not SAFE_CUT.match(new, high + shift):
             last += 1
             high += self.chars[last]
         stretch = new[low : high + shift]
