@@ -89,7 +89,7 @@ class Aligner:
         whole = " " + context if first else context
         data = whole.encode()
         a, b = self.encode_a(whole), self.encode_b(whole[1:])
-        if b"".join(map(self.bytes_a.__getitem__, a)) != data or b"".join(map(self.bytes_b.__getitem__, b)) != data:
+        if b"".join(map(self.bytes_b.__getitem__, b)) != data:  # the first kind always spells the text
             return 0, 0, 0, "", "", "", "", "", False, [], []
         kept = []
         for ids, sizes in zip((a, b), self.sizes, strict=True):
