@@ -261,9 +261,9 @@ def as_event_millis(entry: Column) -> Column:
 
 
 def json_string(text: Column) -> Column:
-    """``text`` as a quoted, escaped JSON string literal."""
+    """``text`` as a quoted, escaped JSON string literal; NULL for NULL."""
     arr = F.to_json(F.array(text))
-    return F.substring(arr, F.lit(2), F.length(arr) - 2)
+    return F.when(text.isNotNull(), F.substring(arr, F.lit(2), F.length(arr) - 2))
 
 
 def encode(fields) -> Column:

@@ -18,6 +18,7 @@ from clickflow import workspace
 from clickflow.operators import exits as X
 from clickflow.operators import records as R
 from clickflow.operators import sequence as S
+from clickflow.plans.records import set_aside_unusable
 from clickflow.sources import broker as B
 
 DEFAULT_AS_OF = "2024-03-07 12:00:00"
@@ -70,8 +71,9 @@ def rekey(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The per-key counts are written out before they are joined back, so both
     sides of the join are plain exchanges and adaptive execution can split a
-    hot key's partition.
+    hot key's partition.  Messages without a user are set aside.
     """
+    set_aside_unusable(spark, data_dir, "rekey", "Uid")
     recs = keyed(spark, data_dir).select("partition_id", "msg_offset", F.col("uid").alias("key"))
     counts = workspace.checkpointed(recs.groupBy("key").agg(F.count(F.lit(1)).alias("records")))
     return recs.join(counts, "key").select("partition_id", "msg_offset", "key", "records")
@@ -109,7 +111,9 @@ def idle_users(
 
 
 def detect_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay of exit detection over the whole table."""
+    """Replay of exit detection over the whole table.  Messages without a user
+    or an event time are set aside."""
+    set_aside_unusable(spark, data_dir, "detect_exits", "Uid", "evt_time")
     return exits(spark, data_dir).select("uid", "partition_id", "msg_offset", "evt_ms", "arrival_ms", "exit_ms")
 
 

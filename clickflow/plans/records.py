@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow import workspace
 from clickflow.functions import json as J
 from clickflow.operators import records as R
-from clickflow.operators.quarantine import split
+from clickflow.operators.quarantine import SET_ASIDE, write_set_aside
 from clickflow.sources import broker as B
 
 
@@ -23,9 +24,21 @@ def click_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.records(click_messages(spark, data_dir))
 
 
+def set_aside_unusable(spark: SparkSession, data_dir: str, job: str, *required: str) -> DataFrame:
+    """Write the messages that can't be decoded or lack a required field, with
+    the first reason, to the quarantine of a new run of ``job``, and read them
+    back.  The few bad ones are picked before copies are dropped, so this
+    shuffles next to nothing."""
+    folder = f"{workspace.run_dir(spark, job)}/quarantine"
+    marked = R.decode_messages(B.load_table(spark, data_dir, "log_messages")).withColumn("reason", R.first_failure("rec", required))
+    write_set_aside(marked.where(F.col("reason").isNotNull()), folder)
+    return spark.read.schema(SET_ASIDE).parquet(folder)
+
+
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record and distinct top-level key, in order, with its
-    JSON kind and value text."""
+    JSON kind and value text; other messages are set aside."""
+    set_aside_unusable(spark, data_dir, "decode_json")
     return (
         click_records(spark, data_dir)
         .select("partition_id", "msg_offset", F.explode("fields").alias("f"))
@@ -40,41 +53,32 @@ def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that do not decode to a JSON object, with the reason."""
-    return (
-        R.decode_messages(click_messages(spark, data_dir))
-        .where(F.col("rec.status").isNotNull())
-        .select("partition_id", "msg_offset", F.col("rec.status").alias("reason"))
-    )
-
-
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record written back as compact JSON in its original key order."""
     return click_records(spark, data_dir).select("partition_id", "msg_offset", J.encode("fields").alias("json"))
 
 
-def _field_read(spark, data_dir, name, reader, out_col) -> DataFrame:
-    recs = click_records(spark, data_dir).withColumn(
-        "reason", F.when(~J.has_field("fields", name), F.lit(f"missing_{name}"))
-    )
-    good, _ = split(recs)
-    return good.select("partition_id", "msg_offset", reader(name).alias(out_col))
+def _field_read(spark, data_dir, job, name, reader, out_col) -> DataFrame:
+    set_aside_unusable(spark, data_dir, job, name)
+    recs = click_records(spark, data_dir).where(J.has_field("fields", name))
+    return recs.select("partition_id", "msg_offset", reader(name).alias(out_col))
 
 
 def extract_text(spark: SparkSession, data_dir: str, name: str = "gender") -> DataFrame:
     """Field ``name`` read as text; records lacking it are set aside."""
-    return _field_read(spark, data_dir, name, R.text_of, "text")
+    return _field_read(spark, data_dir, "extract_text", name, R.text_of, "text")
 
 
 def extract_long(spark: SparkSession, data_dir: str, name: str = "total_price") -> DataFrame:
-    """Field ``name`` read leniently as a 64-bit integer (junk is 0)."""
-    return _field_read(spark, data_dir, name, R.long_of, "value")
+    """Field ``name`` read leniently as a 64-bit integer (junk is 0); records
+    lacking it are set aside."""
+    return _field_read(spark, data_dir, "extract_long", name, R.long_of, "value")
 
 
 def parse_event_time(spark: SparkSession, data_dir: str, name: str = "evt_time") -> DataFrame:
-    """Event time in epoch milliseconds, 0 when unparseable."""
-    return _field_read(spark, data_dir, name, R.event_ms_of, "evt_ms")
+    """Event time in epoch milliseconds, 0 when unparseable; records lacking it
+    are set aside."""
+    return _field_read(spark, data_dir, "parse_event_time", name, R.event_ms_of, "evt_ms")
 
 
 def infer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +126,9 @@ def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click messages routing or exit detection cannot use, with the first
-    reason each fails."""
-    return (
-        R.decode_messages(click_messages(spark, data_dir))
-        .select("partition_id", "msg_offset", R.first_failure("rec").alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    """Set aside the click messages that routing or exit detection cannot use,
+    with the first reason each fails."""
+    return set_aside_unusable(spark, data_dir, "quarantine_bad_records", *R.REQUIRED_FIELDS).select("partition_id", "msg_offset", "reason")
 
 
 def malformed_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
