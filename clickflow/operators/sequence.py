@@ -146,3 +146,21 @@ def next_marked(
     return joined.withColumn(out, F.coalesce("_seq_in", "_seq_next_mark")).drop(
         "_seq_in", "_seq_next_mark", _B
     )
+
+
+def number_rows(df: DataFrame, group: str, order: Sequence[str], out: str, folder: str) -> DataFrame:
+    """Number each group's rows from 0 in ``order`` without gaps, as column ``out``.
+
+    Rows are dealt out by ranges of equal size, however groups differ, and
+    written in order to ``folder``, each with its place in its range.  A group's
+    rows lie end to end within a range, so one count per group and range turns
+    places into numbers; no group passes through one task.
+    """
+    place = F.monotonically_increasing_id()
+    ranged = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ranged.withColumn("_range", F.shiftright(place, 33)).withColumn("_place", place.bitwiseAND(F.lit((1 << 33) - 1))).write.parquet(folder)
+    written = df.sparkSession.read.parquet(folder)
+    spans = written.groupBy(group, "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = spans.select(group, "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_start"))
+    return written.join(starts, [group, "_range"]).withColumn(out, F.col("_start") + F.col("_place")).drop("_range", "_place", "_start")

@@ -79,6 +79,17 @@ def rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.join(counts, "key").select("partition_id", "msg_offset", "key", "records")
 
 
+def user_topic_job(spark: SparkSession, data_dir: str, partitions: int = 24) -> DataFrame:
+    """Publish the click topic anew, keyed and partitioned by user, with offsets
+    in arrival order.  Messages without a user are set aside.  Gives where each
+    message went; the new topic's text is in the job's folder."""
+    set_aside_unusable(spark, data_dir, "user_topic_job", "Uid")
+    recs = R.keyed(B.load_table(spark, data_dir, "log_messages"), ["arrival", "msg_value"])
+    recs = recs.drop("topic").withColumn("new_partition", F.pmod(F.xxhash64("uid"), F.lit(partitions)).cast("int"))
+    folder = f"{workspace.run_dir(spark, 'user_topic_job')}/user-topic"
+    return S.number_rows(recs, "new_partition", X.ORDER, "new_offset", folder).select("partition_id", "msg_offset", "uid", "new_partition", "new_offset")
+
+
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's last record to arrive, whatever its event time."""
     return latest_records(keyed(spark, data_dir, "msg_value", dedupe=False))

@@ -146,6 +146,14 @@ def evolve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sink_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every sink table so that all readable records fit, those that a
+    load sets aside included.  One row per record and column of its table."""
+    base = workspace.run_dir(spark, "sink_rebuild_job")
+    K.rebuild(envelope_messages(spark, data_dir), _catalog(spark, data_dir), base)
+    return K.read_values(spark, K.current(spark, base), "column_type").select("table_name", "partition_id", "msg_offset", "column_name", "column_type", "value")
+
+
 def exit_topic_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published exits whose key differs from the payload Uid, or whose user
     exited less than 101 s before (arrival order)."""
