@@ -57,7 +57,7 @@ def _emails(text: str):
 def protected_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each protected value, by kind and then start."""
     found = [("email", a, b) for a, b in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if 13 <= m.end() - m.start() and 13 <= len(digits := _NO_DIGIT.sub("", m[0])) <= 19 and luhn(digits):
             found.append(("card", *m.span()))

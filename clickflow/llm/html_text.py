@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from clickflow.workspace import ship_package
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/](?![a-zA-Z])[^>]*(?:>|\Z)|<(?=/?[a-zA-Z])()", re.S)
+#: For the rest of a page after a tag that never ends: quotes no longer count.
+LOOSE_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "select", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
@@ -60,13 +62,16 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     never article text, ``marked`` inside an article or main element."""
     open_: list[tuple[str, bool, bool]] = []
     held: Counter[str] = Counter()
-    at, outside, marked, size = 0, False, False, len(page)
+    at, outside, marked, size, token = 0, False, False, len(page), TOKEN
     while at < size:
-        found = TOKEN.search(page, at)
+        found = token.search(page, at)
         if (end := found.start() if found else size) > at:
             yield "text", page[at:end], outside, marked
         if not found:
             return
+        if token is TOKEN and found[4] is not None:
+            at, token = found.start(), LOOSE_TOKEN
+            continue
         at, name = found.end(), (found[2] or "").lower()
         if not name:
             continue

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.text import words
+from clickflow.llm.text import unused, words
 from clickflow.workspace import checkpointed
 
 #: Words are counted by the last bits of their hash.
@@ -149,6 +149,7 @@ def repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "do
 def drop_repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the repeated lines taken out of the text.  Documents keep
     their row even if no line is left; texts without repeats stay as they are."""
-    gone = checkpointed(repeated_lines(docs, threshold=threshold, doc_id=doc_id, text=text).groupBy(doc_id).agg(F.collect_set("line").alias("_gone")))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains("_gone", k)), "\n")
-    return docs.join(gone, doc_id, "left").withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept)).select(*docs.columns)
+    lines = unused(docs, "gone")
+    gone = checkpointed(repeated_lines(docs, threshold=threshold, doc_id=doc_id, text=text).groupBy(doc_id).agg(F.collect_set("line").alias(lines)))
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains(lines, k)), "\n")
+    return docs.join(gone, doc_id, "left").withColumn(text, F.when(F.col(lines).isNull(), F.col(text)).otherwise(kept)).select(*docs.columns)

@@ -50,6 +50,8 @@ def share_out(nodes: DataFrame, parents: list[str], budget: Column) -> DataFrame
         .withColumn("share", F.when(F.col("full"), F.col("room")).when(heavy > 0, rest * F.col("weight") / heavy).otherwise(0.0))
         .drop("ratio", "budget", "room_before", "weights_on", "full")
     )
+#: Leaves of a plan that is sent to every executor; a larger one is joined by a shuffle.
+MOST_SENT = 50_000
 
 
 def weigh(column: str, weights: dict[str | None, float] | None) -> Column:
@@ -97,7 +99,8 @@ def mix_sources(
     epochs: int = 4,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows of ``docs`` that make up the mix, with ``epoch`` (from 0).
+    """The rows of ``docs`` that make up the mix, with ``epoch`` (from 0), which
+    replaces a column of that name.
 
     ``weights`` gives the weights of names for ``domain``, ``language`` and
     ``source``, and under ``None`` that of each name not listed; only a weight of
@@ -113,7 +116,9 @@ def mix_sources(
     key = [F.coalesce(c.cast("string"), F.lit("")).alias(k) for k, c in named.items()]
     sized = checkpointed(docs.select(*key, F.col(doc_id).alias("id"), tokens.alias("tokens")).where("tokens > 0"))
     leaves = checkpointed(sized.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")))
-    total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    total, n_leaves = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.count(F.lit(1))).first()
+    # The plan has a row for each leaf; where that is small, no leaf's documents have to meet in one task.
+    small = F.broadcast if n_leaves <= MOST_SENT else lambda df: df
     plan = leaf_budgets(leaves, weights, F.lit(float(total * keep)), epochs)
     whole = F.floor(F.col("share") / F.col("tokens")).cast("int")
     plan = checkpointed(plan.select(*LEVELS, whole.alias("whole"), (F.col("share") - whole * F.col("tokens")).alias("rest")))
@@ -123,19 +128,20 @@ def mix_sources(
 
     # The last, partial epoch: find the place in its order where the prefix ends.
     bucket = F.shiftrightunsigned("place", 64 - BUCKETS.bit_length() + 1).cast("int")
-    placed = sized.join(plan, list(LEVELS)).where("rest > 0").withColumn("place", order(F.col("whole"), F.col("id"))).withColumn("bucket", bucket)
+    placed = sized.join(small(plan), list(LEVELS)).where("rest > 0").withColumn("place", order(F.col("whole"), F.col("id"))).withColumn("bucket", bucket)
     sums = placed.groupBy(*LEVELS, "rest", "bucket").agg(F.sum("tokens").alias("n"))
     so_far = F.sum("n").over(Window.partitionBy(*LEVELS).orderBy("bucket"))
     last = checkpointed(sums.withColumn("upto", so_far).where((F.col("upto") >= F.col("rest")) & (F.col("upto") - F.col("n") < F.col("rest"))).select(*LEVELS, "bucket", (F.col("rest") - F.col("upto") + F.col("n")).alias("more")))
-    inside = placed.join(last, [*LEVELS, "bucket"])
+    inside = placed.join(small(last), [*LEVELS, "bucket"])
     running = F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place"))
     ends = inside.withColumn("upto", running).where("upto <= more").groupBy(*LEVELS).agg(F.max("place").alias("end"))
-    cuts = checkpointed(plan.join(last.select(*LEVELS, "bucket"), list(LEVELS), "left").join(ends, list(LEVELS), "left").select(*[F.col(c).alias(f"_{c}") for c in LEVELS], "whole", F.col("bucket").alias("last_bucket"), "end"))
+    cuts = checkpointed(plan.join(last.select(*LEVELS, "bucket"), list(LEVELS), "left").join(ends, list(LEVELS), "left").select(*LEVELS, "whole", F.col("bucket").alias("last_bucket"), "end"))
 
-    own = [F.coalesce(c.cast("string"), F.lit("")) == F.col(f"_{k}") for k, c in named.items()]
-    place = order(F.col("whole"), F.col(doc_id))
+    # A document's own columns travel in one, clear of the plan's names.
+    rows = docs.where(F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(*key, F.col(doc_id).alias("id"), F.struct(*[c for c in docs.columns if c.lower() != "epoch"]).alias("row"))
+    place = order(F.col("whole"), F.col("id"))
     at = F.shiftrightunsigned(place, 64 - BUCKETS.bit_length() + 1).cast("int")
     chosen = (at < F.col("last_bucket")) | ((at == F.col("last_bucket")) & (place <= F.col("end")))
     times = F.col("whole") + F.when(chosen, 1).otherwise(0)
-    mixed = docs.where(F.col(text).rlike(r"[^\x20\x09-\x0D]")).join(cuts, own).withColumn("_times", times).where("_times > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch"))
+    mixed = rows.join(small(cuts), list(LEVELS)).withColumn("times", times).where("times > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")).select("row.*", "epoch")

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from clickflow.workspace import ship_package
 
 ROWS, QUERIES = 16384, 256
-#: Larger quantised components could not be scored in 64 bits.
-LARGEST = 1 << 26
 
 
 class SlicedBlock:
@@ -122,7 +120,8 @@ def top_k(vectors: DataFrame, is_query: Column, *, k: int = 5, scale: int = 256,
     Components are quantised to ``floor(scale * x)``; the score is their exact
     integer inner product, and equal scores rank by smaller id.  A row is never
     its own result.  Vectors that are null or empty, hold null or non-finite
-    components, or exceed 2^26 once quantised take no part.  Vectors of
+    components take no part, nor do those so large that a score could exceed a
+    long (in 32 dimensions, quantised components of over 2^28).  Vectors of
     different lengths are not compared.  Rows that repeat an id count once,
     with the smallest vector.
 
@@ -130,7 +129,8 @@ def top_k(vectors: DataFrame, is_query: Column, *, k: int = 5, scale: int = 256,
     that returns k rows a query.
     """
     ship_package(vectors.sparkSession)
-    quantised = F.transform(F.col(embedding), lambda x: F.when(~F.isnan(x) & (F.abs(x.cast("double") * scale) < LARGEST), F.floor(x.cast("double") * scale)))
+    largest = F.sqrt(F.lit(2.0**62) / F.size(embedding))
+    quantised = F.transform(F.col(embedding), lambda x: F.when(~F.isnan(x) & (F.abs(x.cast("double") * scale) < largest), F.floor(x.cast("double") * scale)))
     usable = (F.size("v") > 0) & ~F.exists("v", lambda x: x.isNull())
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), quantised.alias("v"), is_query.alias("is_query")).where(F.col("vec_id").isNotNull() & usable)
     rows = rows.groupBy("vec_id", "is_query").agg(F.min("v").alias("v")).withColumn("width", F.size("v"))
