@@ -64,11 +64,21 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+#: Makes Spark remove a query's shuffle files once the query has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpointed(df):
     """Compute ``df`` once and cut its lineage, writing it under the shared
-    checkpoint folder (reliable, unlike a local checkpoint)."""
+    checkpoint folder (reliable, unlike a local checkpoint).  Nothing reads the
+    shuffle files behind it again, so they are removed at once."""
     spark = df.sparkSession
     base = base_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
-    return df.checkpoint(eager=True)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)

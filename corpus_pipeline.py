@@ -17,6 +17,7 @@ from clickflow.llm.near_join import near_documents
 from clickflow.llm.packing import pack_documents
 from clickflow.llm.quality import keep_good
 from clickflow.llm.queries import MIX, domain_of, table
+from clickflow.llm.text import unused
 from clickflow.workspace import checkpointed, run_dir
 
 
@@ -36,12 +37,13 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Ids may repeat, so rows get a key of their own, written out to hold it."""
     folder = run_dir(spark, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    row = unused(docs, "row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    classes = near_documents(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "class_id")
-    first = F.min(F.struct("doc_id", "_row"))
-    kept = checkpointed(classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first.alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    classes = near_documents(rows, doc_id=row).select(F.col("doc_id").alias(row), "class_id")
+    first = F.min(F.struct("doc_id", row))
+    kept = checkpointed(classes.join(rows.select(row, "doc_id"), row).groupBy("class_id").agg(first.alias("first")).select(f"first.{row}"))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
