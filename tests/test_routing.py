@@ -11,8 +11,8 @@ import brute
 import pytest
 
 from clickflow.operators.routing import parse_threshold
-from clickflow.plans import jobs as J
 from clickflow.plans import routing as P
+from clickflow.streaming import jobs
 
 
 @pytest.fixture(params=["sf_small", "odd_dir"])
@@ -40,7 +40,7 @@ def test_routing_job_price(spark, data_dir):
     typed = brute.typed(brute.load_rows(os.path.join(data_dir, "log_messages.parquet")))
     want = {(r["partition_id"], r["msg_offset"]): ("above-100000-topic" if r["price"] >= 100000 else "below-100000-topic")
             for r in typed if r["price"] is not None}
-    got = {(r.partition_id, r.msg_offset): r.topic for r in J.routing_job_price(spark, data_dir).collect()}
+    got = {(r.partition_id, r.msg_offset): r.topic for r in jobs.routing_job_price(spark, data_dir).collect()}
     assert got == want
 
 
