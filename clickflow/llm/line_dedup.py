@@ -36,16 +36,16 @@ def _slot(word_hash: Column) -> Column:
 
 
 def _rarity(docs: DataFrame, text: str) -> Column:
-    """The place of each slot from the rarest to the most common, in the top
-    bits of a long, as one array literal of 2^16 numbers, however large the
+    """The place of each slot from the rarest to the most common, less half their
+    number, as one array literal of 2^16 numbers, however large the
     corpus.  A rare word in a common word's slot costs speed, not matches: any
     fixed order of the words gives the same result."""
     word = docs.select(F.explode(words(F.col(text))).alias("w")).select(_slot(F.xxhash64("w")).alias("slot"))
     counts = {r["slot"]: r["n"] for r in word.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).collect()}
-    places, half = [0] * (1 << SLOT_BITS), 1 << (SLOT_BITS - 1)  # longs are signed
+    places, half = [0] * (1 << SLOT_BITS), 1 << (SLOT_BITS - 1)  # so that signed longs keep the order
     for place, slot in enumerate(sorted(range(len(places)), key=lambda s: (counts.get(s, 0), s))):
-        places[slot] = (place - half) << (64 - SLOT_BITS)
-    return F.split(F.lit(",".join(map(str, places))), ",").cast("array<long>")
+        places[slot] = place - half
+    return F.split(F.lit(",".join(map(str, places))), ",").cast("array<int>")
 
 
 def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
@@ -53,7 +53,7 @@ def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
     slot's place takes the slot's bits, so no two hashes become equal."""
 
     def key(word: Column) -> Column:
-        return rarity[_slot(word)].bitwiseOR(F.shiftrightunsigned(word, SLOT_BITS))
+        return F.shiftleft(rarity[_slot(word)].cast("long"), 64 - SLOT_BITS).bitwiseOR(F.shiftrightunsigned(word, SLOT_BITS))
 
     hashes = F.transform(words(F.col("value")), lambda word: F.xxhash64(word))
     ordered = F.sort_array(F.array_distinct(F.transform(hashes, key)))
