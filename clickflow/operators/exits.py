@@ -48,6 +48,11 @@ def exit_candidates(keyed: DataFrame, timeout_s: int = TIMEOUT_S, period_ms: int
     )
 
 
+def leaves(next_arrival_ms: Column, exit_ms: Column) -> Column:
+    """Whether a record is still its user's last when its sweep comes."""
+    return next_arrival_ms.isNull() | (next_arrival_ms > exit_ms)
+
+
 def with_next_arrival(cands: DataFrame, bucket_ms: int = S.DEFAULT_BUCKET_MS) -> DataFrame:
     return S.next_value(cands, "uid", ORDER, "arrival_ms", "next_arrival_ms", "arrival_ms", bucket_ms)
 
@@ -75,7 +80,7 @@ def mark_exits(
 ) -> DataFrame:
     """All exit candidates with a boolean ``is_exit``."""
     nxt = with_next_arrival(exit_candidates(keyed, timeout_s, period_ms), bucket_ms)
-    is_exit = F.col("next_arrival_ms").isNull() | (F.col("next_arrival_ms") > F.col("exit_ms"))
+    is_exit = leaves(F.col("next_arrival_ms"), F.col("exit_ms"))
     if horizon_ms is not None:
         is_exit = is_exit & (F.col("exit_ms") <= F.lit(horizon_ms))
     return nxt.withColumn("is_exit", is_exit)

@@ -10,12 +10,15 @@ buckets rather than loaded into one task.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow import workspace
 from clickflow.operators import exits as X
+from clickflow.operators import funnel
 from clickflow.operators import records as R
 from clickflow.operators import sequence as S
 from clickflow.plans.records import set_aside_unusable
@@ -161,14 +164,16 @@ def exit_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_spells(recs: DataFrame, block: str | None = None) -> DataFrame:
+    """Keyed records with their ``spell``, named by the exit that ends it."""
+    marked = X.mark_exits(recs).withColumn("spell_end", F.when(F.col("is_exit"), F.struct("partition_id", "msg_offset", "exit_ms")))
+    return S.next_marked(marked, "uid", X.ORDER, "spell_end", "spell", "arrival_ms", block=block)
+
+
 def user_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity spells: each user's records up to and including an exiting
     record, with size, span and revenue."""
-    marked = X.mark_exits(keyed(spark, data_dir, "price")).withColumn(
-        "spell_end", F.when(F.col("is_exit"), F.struct("partition_id", "msg_offset", "exit_ms"))
-    )
-    spelled = S.next_marked(marked, "uid", X.ORDER, "spell_end", "spell", "arrival_ms")
-    return spelled.groupBy("uid", "spell").agg(
+    return _with_spells(keyed(spark, data_dir, "price")).groupBy("uid", "spell").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("arrival").alias("first_arrival"),
         F.max("arrival").alias("last_arrival"),
@@ -185,6 +190,60 @@ def user_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SHOP_STEPS = ("view event", "cart event", "purchase event")
+
+
+def spell_funnel(spark: SparkSession, data_dir: str, steps: Sequence[str] = SHOP_STEPS) -> DataFrame:
+    """How many activity spells get from each step to the next before the user
+    leaves, per day on which the spell began."""
+    recs = _with_spells(keyed(spark, data_dir, "label"), block="stretch")
+    spells = funnel.steps_reached(recs, ["uid", "spell"], "stretch", X.ORDER, "label", steps, F.min("arrival").alias("began"))
+    days = spells.groupBy(F.to_date("began").alias("day")).agg(
+        F.count(F.lit(1)).alias("spells"),
+        F.array(*[F.struct(F.lit(k).alias("step"), F.lit(name).alias("label"), F.count_if(F.col("reached") >= k).alias("reached")) for k, name in enumerate(steps, 1)]).alias("steps"),
+    )
+    return days.select("day", "spells", F.inline("steps")).select("day", "step", "label", "spells", "reached", (F.col("reached") / F.col("spells")).alias("share"))
+
+
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where users go from each page: to another page, or out of the shop (a
+    NULL next page).  Pages count without their query string."""
+    page = F.substring_index(F.coalesce("page", F.lit("")), "?", 1)
+    recs = X.exit_candidates(keyed(spark, data_dir, "page").withColumn("page", page)).withColumn("visit", F.struct("arrival_ms", "page"))
+    moves = S.next_value(recs, "uid", X.ORDER, "visit", "next_visit", "arrival_ms")
+    stays = ~X.leaves(F.col("next_visit.arrival_ms"), F.col("exit_ms"))
+    counts = workspace.checkpointed(moves.groupBy("page", F.when(stays, F.col("next_visit.page")).alias("next_page")).agg(F.count(F.lit(1)).alias("moves")))
+    totals = counts.groupBy("page").agg(F.sum("moves").alias("total"))
+    return counts.join(totals, "page").select("page", "next_page", "moves", (F.col("moves") / F.col("total")).alias("share"))
+
+
+TIMEOUTS_S = (30, 60, 100, 300, 900, 1800, 3600)
+
+
+def exit_timeout_tuning(spark: SparkSession, data_dir: str, timeouts_s: Sequence[int] = TIMEOUTS_S, return_s: int = 1800) -> DataFrame:
+    """What other idle timeouts would give: exits, and how many of them are
+    premature, since the user is back within ``return_s`` seconds.
+
+    One pass over the records serves all timeouts.  Each user's last record exits
+    under any timeout, so these records count the users.
+    """
+    recs = X.with_next_arrival(X.exit_candidates(keyed(spark, data_dir)))
+    following = F.col("next_arrival_ms")
+
+    def figures(timeout_s: int):
+        sweep = X.exit_sweep(F.col("arrival_ms"), F.col("evt_ms"), timeout_s)
+        exits_now = X.leaves(following, sweep)
+        return F.struct(
+            F.lit(timeout_s).alias("timeout_s"),
+            F.count_if(exits_now).alias("exits"),
+            F.count_if(following.isNull()).alias("users"),
+            F.count_if(exits_now & (following <= sweep + F.lit(return_s * 1000))).alias("premature"),
+        )
+
+    rows = recs.agg(F.array(*[figures(t) for t in sorted(set(timeouts_s))]).alias("rows")).select(F.inline("rows"))
+    return rows.withColumn("premature_share", F.try_divide("premature", "exits"))
+
+
 def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who exit more than once."""
     return (
@@ -336,11 +395,27 @@ def hot_key_report(spark: SparkSession, data_dir: str, min_share: float = 0.01)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Heavy users by record share.  Per-key counts are combined map-side in
-    one pass over the data, so memory per task stays bounded (the aggregate
-    spills); the counts are exact, well within the allowed error."""
-    hot = hot_key_report(spark, data_dir, min_share)
-    return hot.select("uid", F.col("records").cast("double").alias("records_est"))
+    """Users with at least ``min_share`` of all keyed records, from a summary of
+    fixed size that tasks fill on their own and then merge."""
+    return heavy_keys(keyed(spark, data_dir), "uid", min_share)
+
+
+def heavy_keys(df: DataFrame, key: str, min_share: float, max_error: float = 0.001) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows, with estimated counts.
+
+    A frequent-items sketch keeps a fixed number of counters, whatever the number
+    of keys.  Its counts are wrong by at most ``max_error`` of all rows, and by at
+    most a quarter of the wanted share.  So a bar at three quarters of the share
+    misses no heavy key and lets none in that has under half of it.
+    """
+    error = min(max_error, min_share / 4)
+    # The sketch errs by at most 3.5 rows in as many as it has counters.
+    counters, most = math.ceil(3.5 / error), math.ceil(2 / min_share)
+    if counters > 1_000_000:
+        raise ValueError("the sketch can't hold the counters that so small a share or error needs")
+    top = df.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(`{key}`, {most}, {counters})").alias("top"))
+    found = top.select("n", F.inline("top"))
+    return found.where(F.col("count") >= F.col("n") * F.lit(0.75 * min_share)).select(F.col("item").alias(key), F.col("count").cast("double").alias("records_est"))
 
 
 def top_users_by_records(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

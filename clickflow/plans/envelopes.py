@@ -3,12 +3,15 @@ census, volumes, sink loading and topic I/O."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import workspace
 from clickflow.functions import json as J
 from clickflow.operators import envelopes as E
+from clickflow.operators import erasure
 from clickflow.operators import sequence as S
 from clickflow.operators import sinks as K
 from clickflow.sources import broker as B
@@ -190,6 +193,15 @@ def write_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_topics(spark, out).select("topic", "msg_key", "msg_value")
 
 
+def erase_users_job(spark: SparkSession, data_dir: str, ids: Sequence[str] = ("987654321",)) -> DataFrame:
+    """Erase users from the click topic and all output topics: every topic is
+    written anew without the messages that name them.  Gives what was erased."""
+    messages = B.load_table(spark, data_dir, "log_messages").unionByName(B.load_table(spark, data_dir, "log_envelopes"))
+    erased = workspace.checkpointed(erasure.messages_naming(messages, ids))
+    erasure.write_without(messages, erased, f"{workspace.run_dir(spark, 'erase_users_job')}/topics")
+    return erased
+
+
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition of both dumps: offset range, messages, gaps,
     redelivered copies, broker time range and out-of-order messages."""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -70,3 +71,15 @@ def test_backward_fill_of_a_busy_hour_is_linear(spark):
     began = time.time()
     got = sequence.next_marked(df, "k", ["t"], "mark", "next", "t").where(F.col("next") != F.floor(F.col("t") / 50_000) * 50_000 + 49_999).count()
     assert got == 0 and time.time() - began < 60
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_users(spark, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    batches = [[click(0, n, n, str(n)) for n in range(40)], [click(0, 40, 50, "7")], [click(0, 41, 1, "8")]]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, broker.LOG_SCHEMA).write.parquet(f"{source}/{n}")
+        jobs.run_available(jobs.start_merge_latest(spark, f"{source}/*", out, f"{scratch_dir}/state", buckets=16))
+    written = [{f for f in os.listdir(f"{out}/latest/version={n}") if f.startswith("bucket=")} for n in range(3)]
+    assert len(written[0]) > 8 and len(written[1]) == len(written[2]) == 1
+    latest = {r["uid"]: r["msg_offset"] for r in jobs.read_latest_table(spark, out).collect()}
+    assert latest == {str(n): n for n in range(40)} | {"7": 40}
