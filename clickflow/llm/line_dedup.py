@@ -12,9 +12,11 @@ remains is verified on the whole sets.
 Lines with equal sets are one class and join once, so a line that a third of
 all documents carry costs as much as a rare one.  Lines that differ a little
 from a common one are first compared with the earliest line that shares two
-neighbouring rare words; those that match it are settled and join no further,
-so a large group of them doesn't pair up with itself.  Everything is DataFrame
-expressions.
+neighbouring rare words; those that match it are settled.  The others are compared
+with the earliest open line of any word that many of them share, and so on while
+many get settled.  Settled lines look for no further match, so a large group of
+them doesn't pair up with itself.
+Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -22,13 +24,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.text import unused, words
+from clickflow.llm.text import SPACE_CLASS, unused
 from clickflow.workspace import checkpointed
 
 #: Words are counted by the last bits of their hash.
 SLOT_BITS = 16
 #: A line looks for its group's earliest line by neighbours among so many of its rarest words.
 LEADING_WORDS = 4
+#: Earliest lines are chosen anew while more than this share of the lines gets settled.
+WORTHWHILE = 0.01
+#: Only words shared by more lines than this are worth another look.
+CROWD = 16
+
+
+def _words(text: Column) -> Column:
+    """Words of a text, its white space being ASCII.  Few texts need the slower pattern."""
+    lines = F.replace(text, F.lit("\n"), F.lit(" "))
+    return F.array_remove(F.when(lines.rlike(r"[\x09-\x0D]"), F.split(lines, SPACE_CLASS)).otherwise(F.split(lines, " ")), "")
 
 
 def _slot(word_hash: Column) -> Column:
@@ -40,7 +52,7 @@ def _rarity(docs: DataFrame, text: str) -> Column:
     number, as one array literal of 2^16 numbers, however large the
     corpus.  A rare word in a common word's slot costs speed, not matches: any
     fixed order of the words gives the same result."""
-    word = docs.select(F.explode(words(F.col(text))).alias("w")).select(_slot(F.xxhash64("w")).alias("slot"))
+    word = docs.select(F.explode(_words(F.col(text))).alias("w")).select(_slot(F.xxhash64("w")).alias("slot"))
     counts = {r["slot"]: r["n"] for r in word.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).collect()}
     places, half = [0] * (1 << SLOT_BITS), 1 << (SLOT_BITS - 1)  # so that signed longs keep the order
     for place, slot in enumerate(sorted(range(len(places)), key=lambda s: (counts.get(s, 0), s))):
@@ -55,7 +67,7 @@ def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
     def key(word: Column) -> Column:
         return F.shiftleft(rarity[_slot(word)].cast("long"), 64 - SLOT_BITS).bitwiseOR(F.shiftrightunsigned(word, SLOT_BITS))
 
-    hashes = F.transform(words(F.col("value")), lambda word: F.xxhash64(word))
+    hashes = F.transform(_words(F.col("value")), lambda word: F.xxhash64(word))
     ordered = F.sort_array(F.array_distinct(F.transform(hashes, key)))
     return lines.withColumn("words", F.explode(F.array(ordered))).drop("value")
 
@@ -103,6 +115,35 @@ def _matches(pairs: DataFrame, classes: DataFrame, source: DataFrame, rarity: Co
     return checkpointed(found.groupBy("late.set").agg(F.min("early.first").alias("match")))
 
 
+def _followers(classes: DataFrame, source: DataFrame, rarity: Column, threshold: float) -> DataFrame:
+    """``set, match``: lines that match the earliest line of a group they belong to.
+
+    First, groups share two neighbouring words of their rarest.  Lines that differ
+    from their group in just these words are left over; they group by any word
+    that many of them would be joined on."""
+    rare = F.least(F.size("prefix"), F.lit(LEADING_WORDS)) - 1
+    neighbours = F.zip_with(F.slice("prefix", F.lit(1), rare), F.slice("prefix", F.lit(2), rare), lambda v, w: F.hash(v, w))
+    columns = ["set", "n", "sketch", "sketch2", "first"]
+    found = new = _led(classes.select(*columns, F.explode(neighbours).alias("key")), classes, source, rarity, threshold)
+    keyed = classes.select(*columns, F.explode("prefix").alias("key"))
+    settled = True
+    while settled:
+        left = keyed.join(new.select("set"), "set", "left_anti")
+        crowded = left.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > CROWD).select("key")
+        keyed = checkpointed(left.join(crowded, "key", "left_semi"))
+        new = _led(keyed, classes, source, rarity, threshold)
+        found = found.unionByName(new)
+        settled = new.count() > WORTHWHILE * keyed.select("set").distinct().count()
+    return found
+
+
+def _led(keyed: DataFrame, classes: DataFrame, source: DataFrame, rarity: Column, threshold: float) -> DataFrame:
+    """The lines that match the earliest line with the same ``key``."""
+    leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "set", "n", "sketch", "sketch2")).alias("least")).select("key", "least.set", "least.n", "least.sketch", "least.sketch2")
+    led = _side(leaders, "a", "key").join(_side(keyed.drop("first"), "b", "key"), "key").where((F.col("set_a") != F.col("set_b")) & _may_match(threshold, F.col("n_a"), F.col("n_b")))
+    return _matches(led, classes, source, rarity, threshold)
+
+
 def repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines that match an earlier one: ``doc_id, line`` (from 0)``,
     first_doc_id, first_line``, an earlier line that it matches.
@@ -122,13 +163,7 @@ def repeated_lines(docs: DataFrame, *, threshold: float = 0.8, doc_id: str = "do
     known = checkpointed(_sets(lines, rarity).select("doc", "line", F.xxhash64("words").alias("set"), size.alias("n"), _sketch(0).alias("sketch"), _sketch(1).alias("sketch2"), prefix.alias("prefix")))
     classes = checkpointed(known.groupBy("set", "n", "sketch", "sketch2", "prefix").agg(F.min(F.struct("doc", "line")).alias("first")))
 
-    # Most of a large group of alike lines match the group's earliest line.
-    rare = F.least(F.size("prefix"), F.lit(LEADING_WORDS)) - 1
-    neighbours = F.zip_with(F.slice("prefix", F.lit(1), rare), F.slice("prefix", F.lit(2), rare), lambda v, w: F.hash(v, w))
-    keyed = classes.select("set", "n", "sketch", "sketch2", "first", F.explode(neighbours).alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min(F.struct("first", "set", "n", "sketch", "sketch2")).alias("least")).select("key", "least.set", "least.n", "least.sketch", "least.sketch2")
-    led = _side(leaders, "a", "key").join(_side(keyed.drop("first"), "b", "key"), "key").where((F.col("set_a") != F.col("set_b")) & _may_match(threshold, F.col("n_a"), F.col("n_b")))
-    followers = _matches(led, classes, source, rarity, threshold)
+    followers = _followers(classes, source, rarity, threshold)
 
     # The rest are joined with all earlier lines.  A settled line has a negative
     # size, which no length filter lets through as the later one; so both sides
