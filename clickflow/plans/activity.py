@@ -217,6 +217,30 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(totals, "page").select("page", "next_page", "moves", (F.col("moves") / F.col("total")).alias("share"))
 
 
+def related_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each page, the ``k`` pages that most often share an activity spell with
+    it: the spells that visit both, as a share of those that visit either.
+
+    Pages count without their query string, and once per spell.  A spell's pages
+    are paired by a join, which adaptive execution can split, so a user who never
+    pauses fills no single task.
+    """
+    page = F.substring_index("page", "?", 1)
+    spells = _with_spells(keyed(spark, data_dir, "page")).where(F.col("page").isNotNull())
+    # The exiting record names the spell.
+    visits = workspace.checkpointed(spells.select("spell.partition_id", "spell.msg_offset", page.alias("page")).distinct())
+    totals = workspace.checkpointed(visits.groupBy("page").agg(F.count(F.lit(1)).alias("spells")))
+    others = visits.withColumnRenamed("page", "related_page")
+    pairs = visits.join(others, ["partition_id", "msg_offset"]).where(F.col("page") < F.col("related_page"))
+    both = pairs.groupBy("page", "related_page").agg(F.count(F.lit(1)).alias("both"))
+    scored = both.join(totals, "page").join(totals.toDF("related_page", "related_spells"), "related_page")
+    scored = workspace.checkpointed(scored.withColumn("score", F.col("both") / (F.col("spells") + F.col("related_spells") - F.col("both"))))
+    turned = scored.select(F.col("related_page").alias("page"), F.col("page").alias("related_page"), "both", "score")
+    rank = F.row_number().over(Window.partitionBy("page").orderBy(F.desc("score"), "related_page"))
+    ranked = scored.select(turned.columns).unionByName(turned).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= k).select("page", "rank", "related_page", "both", "score")
+
+
 TIMEOUTS_S = (30, 60, 100, 300, 900, 1800, 3600)
 
 

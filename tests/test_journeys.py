@@ -129,3 +129,24 @@ def test_heavy_keys_among_far_more_keys_than_counters(spark):
     got = {r["k"]: r["records_est"] for r in activity.heavy_keys(rows, "k", 0.02).collect()}
     assert set(got) == {"a", "b", "c"}
     assert abs(got["a"] - 50_000) <= 500 and abs(got["b"] - 25_000) <= 500 and abs(got["c"] - 25_000) <= 500
+
+
+def test_related_pages_equal_a_walk(spark, data_dir):
+    users = timelines(data_dir)
+    leaving, visits = exits(users), defaultdict(set)
+    for rs in users.values():
+        spell = set()
+        for r in rs:
+            if r["page"] is not None:
+                spell.add(r["page"].split("?")[0])
+            if place(r) in leaving:
+                for page in spell:
+                    visits[page].add(place(r))
+                spell = set()
+    want = {}
+    for page, spells in visits.items():
+        shared = [(len(spells & s) / len(spells | s), other, len(spells & s)) for other, s in visits.items() if other != page and spells & s]
+        for rank, (score, other, both) in enumerate(sorted(shared, key=lambda x: (-x[0], x[1].encode()))[:10], 1):
+            want[page, rank] = (other, both, score)
+    got = {(r["page"], r["rank"]): (r["related_page"], r["both"], r["score"]) for r in activity.related_pages(spark, data_dir).collect()}
+    assert got == want and want
