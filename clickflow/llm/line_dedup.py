@@ -35,6 +35,8 @@ LEADING_WORDS = 4
 WORTHWHILE = 0.01
 #: Only words shared by more lines than this are worth another look.
 CROWD = 16
+#: So many of these words, four bytes each, are sent to every task; more are joined.
+MOST_SENT = 1_000_000
 
 
 def _words(text: Column) -> Column:
@@ -125,15 +127,16 @@ def _followers(classes: DataFrame, source: DataFrame, rarity: Column, threshold:
     neighbours = F.zip_with(F.slice("prefix", F.lit(1), rare), F.slice("prefix", F.lit(2), rare), lambda v, w: F.hash(v, w))
     columns = ["set", "n", "sketch", "sketch2", "first"]
     found = new = _led(classes.select(*columns, F.explode(neighbours).alias("key")), classes, source, rarity, threshold)
-    keyed = classes.select(*columns, F.explode("prefix").alias("key"))
+    keyed = classes.join(new.select("set"), "set", "left_anti").select(*columns, F.explode("prefix").alias("key"))
     settled = True
     while settled:
-        left = keyed.join(new.select("set"), "set", "left_anti")
-        crowded = left.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > CROWD).select("key")
-        keyed = checkpointed(left.join(crowded, "key", "left_semi"))
+        crowded = checkpointed(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > CROWD).select("key"))
+        crowded = F.broadcast(crowded) if crowded.count() <= MOST_SENT else crowded
+        keyed = checkpointed(keyed.join(crowded, "key", "left_semi"))
         new = _led(keyed, classes, source, rarity, threshold)
         found = found.unionByName(new)
         settled = new.count() > WORTHWHILE * keyed.select("set").distinct().count()
+        keyed = keyed.join(new.select("set"), "set", "left_anti")
     return found
 
 
