@@ -83,3 +83,13 @@ def test_a_batch_rewrites_only_the_buckets_of_its_users(spark, scratch_dir):
     assert len(written[0]) > 8 and len(written[1]) == len(written[2]) == 1
     latest = {r["uid"]: r["msg_offset"] for r in jobs.read_latest_table(spark, out).collect()}
     assert latest == {str(n): n for n in range(40)} | {"7": 40}
+
+
+def test_only_pending_users_are_kept_between_batches(spark, scratch_dir):
+    for n, rows in enumerate([[click(0, 0, 0, "1"), click(0, 1, 30, "2")], [click(0, 2, 120, "2"), click(0, 3, 205, "3")]]):
+        spark.createDataFrame(rows, broker.LOG_SCHEMA).write.parquet(f"{scratch_dir}/in/{n}")
+        jobs.run_available(jobs.start_exits(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/out", f"{scratch_dir}/state"))
+    kept = [{r["uid"] for r in spark.read.parquet(f"{scratch_dir}/state/users/batch={n}").where("last = 'true'").collect()} for n in range(2)]
+    assert kept == [{"1", "2"}, {"1", "2", "3"}]
+    # User 1's sweep at 150 s is over by the last arrival, so it exits with that batch.
+    assert [(r["uid"], r["msg_offset"]) for r in jobs.read_exits(spark, f"{scratch_dir}/out").collect()] == [("1", 0)]
