@@ -35,7 +35,12 @@ def messages_naming(messages: DataFrame, ids: Sequence[str]) -> DataFrame:
     return named.join(listed, "number", "left_semi").select(*MESSAGE_ID).distinct()
 
 
+#: About how many messages a task sorts when topics are written anew.
+TASK_ROWS = 250_000
+
+
 def write_without(messages: DataFrame, erased: DataFrame, root: str) -> None:
     """Write every topic anew under ``root`` without the ``erased`` messages.
     The others keep their partition, offset, time, key and text."""
-    T.write_topics(messages.join(erased, MESSAGE_ID, "left_anti"), root)
+    tasks = max(messages.count() // TASK_ROWS + 1, messages.sparkSession.sparkContext.defaultParallelism)
+    T.write_topics(messages.repartition(tasks, *MESSAGE_ID).join(erased, MESSAGE_ID, "left_anti"), root)

@@ -50,3 +50,11 @@ def test_ids_inside_longer_numbers_and_odd_texts(spark):
     assert found([]) == []
     with pytest.raises(ValueError):
         erasure.messages_naming(messages, ["12a"])
+
+
+def test_topics_are_written_by_as_many_tasks_as_they_need(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(erasure, "TASK_ROWS", 2)
+    messages = spark.range(100).selectExpr("'a-topic' topic", "0 partition_id", "id msg_offset", "string(id) msg_value")
+    erasure.write_without(messages, messages.where("msg_offset < 10").select(*broker.MESSAGE_ID), f"{scratch_dir}/topics")
+    files = [f for f in os.listdir(f"{scratch_dir}/topics/topic=a-topic") if f.endswith(".parquet")]
+    assert len(files) > 25 and spark.read.parquet(f"{scratch_dir}/topics").count() == 90
