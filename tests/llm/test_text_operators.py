@@ -124,6 +124,15 @@ def test_toxicity_sees_through_disguise_on_held_out_texts(spark):
     assert [score[i] >= 0.3 for i in range(400, 406)] == [True, True, True, False, False, False]
 
 
+def test_rare_words_are_known_in_a_large_vocabulary(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(letters[n // 26**k % 26] for k in range(4)) for n in range(31_000)]
+    texts = [" ".join(words[n : n + 1000]) for n in range(0, len(words), 1000)]
+    labelled = spark.createDataFrame([(t, 0) for t in [*texts, *texts, "rareword"]], "text string, toxic int")
+    known = toxicity.learn_lexicon(labelled, toxicity.CharacterModel(np.zeros(toxicity.N**3)))[1]
+    assert known.split("r a r e w o r d") == ["rareword"]
+
+
 def test_toxicity_reads_several_words_in_one_run_of_letters(spark):
     rng = random.Random(9)
     plain = "the a you are is of house garden river walks under green old stone paper".split()
