@@ -9,6 +9,7 @@ from collections import Counter
 import brute
 import pytest
 
+from clickflow.operators import envelopes as E
 from clickflow.plans import envelopes as P
 
 COLUMN_TYPE = {"string": "string", "boolean": "boolean", "number": "double", "null": "string", "object": "string", "array": "string"}
@@ -124,3 +125,20 @@ def test_sink_conflicts(spark, data_dir):
 def test_select_topics_matches_whole_name(spark, sf_small):
     topics = {r.topic for r in P.select_topics(spark, sf_small, "male-topic").collect()}
     assert topics == {"male-topic"}
+
+
+def test_an_envelope_with_its_own_schema_skips_the_schema_parser(spark):
+    """It reads the same as one with other spacing, whose schema is parsed."""
+    payload = {"a": "x,\"payload\":{", "b": 1.5, "c": None, "d": {"z": 1, "y": [2]}, "e": True, "payload": "é"}
+    kinds = {"a": "string", "b": "number", "c": "null", "d": "object", "e": "boolean", "payload": "string"}
+    fields = [{"type": kinds[k], "optional": True, "field": k} for k in payload]
+    whole = {"schema": {"type": "struct", "fields": fields, "optional": False, "name": "log_data"}, "payload": payload}
+    wrong = {**whole, "schema": {**whole["schema"], "fields": fields[1:]}}
+    texts = [json.dumps(whole, separators=(",", ":"), ensure_ascii=False), json.dumps(whole), json.dumps(wrong, separators=(",", ":"))]
+    rows = E.parse(spark.createDataFrame(enumerate(texts), "n int, msg_value string")).selectExpr(
+        "n", "env_reason", "schema_name", "to_json(descriptors) d", "to_json(payload) p"
+    )
+    own, spaced, undescribed = (r[1:] for r in rows.orderBy("n").collect())
+    assert own == spaced and own[0] is None and own[1] == "log_data"
+    assert undescribed[0] == "undescribed_field"
+    assert E.own_schema(spark.createDataFrame(enumerate(texts), "n int, msg_value string"), "msg_value").where("_own is not null").count() == 1
