@@ -1,6 +1,7 @@
 """Text operators against brute force, on small made-up rows."""
 
 import os
+import pickle
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -133,6 +134,15 @@ def test_rare_words_are_known_in_a_large_vocabulary(spark):
     assert known.split("r a r e w o r d") == ["rareword"]
 
 
+def test_known_words_are_sent_to_tasks_without_their_beginnings(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20)) for _ in range(5000)]
+    labelled = spark.createDataFrame([(" ".join(words), 0)], "text string, toxic int")
+    known = toxicity.learn_lexicon(labelled, toxicity.CharacterModel(np.zeros(toxicity.N**3)))[1]
+    assert len(pickle.dumps(known)) < 2 * 20 * len(words)
+    assert known.split(" ".join(words[7])) == [words[7]]
+
+
 def test_toxicity_reads_several_words_in_one_run_of_letters(spark):
     rng = random.Random(9)
     plain = "the a you are is of house garden river walks under green old stone paper".split()
