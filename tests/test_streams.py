@@ -93,3 +93,14 @@ def test_only_pending_users_are_kept_between_batches(spark, scratch_dir):
     assert kept == [{"1", "2"}, {"1", "2", "3"}]
     # User 1's sweep at 150 s is over by the last arrival, so it exits with that batch.
     assert [(r["uid"], r["msg_offset"]) for r in jobs.read_exits(spark, f"{scratch_dir}/out").collect()] == [("1", 0)]
+
+
+def test_one_tasks_messages_are_published_in_files_of_bounded_size(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "FILE_ROWS", 10)
+    envelope = F.lit('{"schema":{"type":"struct","fields":[{"type":"number","optional":true,"field":"n"}],"optional":false,"name":"log_data"},"payload":{"n":1}}')
+    none = F.lit(None).cast("string")
+    batch = spark.range(0, 95, 1, 1).select(F.lit("t").alias("topic"), F.lit(0).alias("partition_id"), F.col("id").alias("msg_offset"), none.alias("msg_key"), envelope.alias("envelope"), F.timestamp_millis("id").alias("broker_time"), none.alias("reason"))
+    jobs.publish(batch, scratch_dir, 0)
+    published = jobs.read_published(spark, scratch_dir)
+    assert published.count() == 95
+    assert max(r["count"] for r in published.groupBy(F.input_file_name()).count().collect()) == 10
