@@ -69,3 +69,15 @@ def test_lenient_longs(spark):
     ).collect()
     assert [rows[0][k] for k in "pqrsuv"] == [42000, 7000, -1, 95000, 0, 0]
     assert [rows[1][k] for k in "ndtfxol"] == [0, 12345, 1, 0, 0, 0, 0]
+
+
+def test_reading_some_fields_gives_the_same_as_reading_all(spark):
+    texts = [*TEXTS, '{"a":tru,"n":1}', '{"x":tru,"a":1}', '{"a":null}', '{"A":1}', '{"a":{"k":1},"n":[2]}', '{"x":{"k":1,"k":2},"n":3']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, msg_value string")
+
+    def read(only):
+        found = J.decode_frame(df, only=only).withColumn("fmap", J.field_map("rec.fields"))
+        return sorted(found.select("i", "rec.status", *[f(J.lookup("fmap", k)) for k in "an" for f in (J.as_text, J.as_long)]).collect())
+
+    assert [list(r) for r in read(["a", "n"])] == [list(r) for r in read([])]
+    assert {f.field for r in J.decode_frame(df, only=["n"]).collect() for f in r.rec.fields or []} == {"n"}
