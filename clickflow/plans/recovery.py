@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from clickflow import workspace
 from clickflow.functions import json as J
-from clickflow.operators import exits as X
-from clickflow.operators import records as R
+from clickflow.operators import envelopes as E
 from clickflow.plans import activity
 from clickflow.plans import envelopes as PE
 from clickflow.plans import routing as PR
@@ -37,16 +36,22 @@ def same_json(value: Column) -> Column:
     return F.sha2(F.when(text.rlike(r"[:,\[]-?[0-9]"), F.array_join(F.transform(tokens, plain), "")).otherwise(text), 256)
 
 
+def same_texts(texts: str) -> Column:
+    """The same digest of an object that holds only text, given as a map."""
+    return F.sha2(F.to_json(F.map_from_entries(F.sort_array(F.map_entries(texts)))), 256)
+
+
 def expected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that the service publishes if it never stops: records routed by the
     request in force, and exits."""
     messages, rules = (B.load_table(spark, data_dir, t) for t in ("log_messages", "routing_rules"))
-    routed = PR.route_under_rules(B.unique_messages(messages), rules).where(F.col("topic").isNotNull())
+    routed = PR.route_under_rules(B.unique_messages(messages), rules, PR.RULED_FIELDS).where(F.col("topic").isNotNull())
     exits = activity.exits(spark, data_dir, "msg_value").withColumnsRenamed({"uid": "msg_key", "arrival": "broker_time"})
-    exits = R.decode_messages(exits).withColumn("topic", F.lit(SJ.EXIT_TOPIC))
-    columns = ["topic", "partition_id", "msg_offset", "msg_key", "broker_time", "rec"]
-    both = routed.select(columns).unionByName(exits.select(columns))
-    return both.withColumn("envelope", J.envelope(F.col("rec.fields"))).withColumn("same", same_json(F.parse_json(J.encode("rec.fields")))).drop("rec")
+    exits = exits.withColumn("topic", F.lit(SJ.EXIT_TOPIC))
+    columns = ["topic", "partition_id", "msg_offset", "msg_key", "broker_time", "msg_value"]
+    both = J.wrap_frame(routed.select(columns).unionByName(exits.select(columns)))
+    same = F.coalesce(same_texts("texts"), same_json(F.parse_json(J.encode("rec.fields"))))
+    return J.materialize(both.withColumn("same", same).drop("rec", "texts", "msg_value"))
 
 
 def missing_messages(expected: DataFrame, published: DataFrame) -> DataFrame:
@@ -55,8 +60,10 @@ def missing_messages(expected: DataFrame, published: DataFrame) -> DataFrame:
     A published message covers one expected message of its topic with an equal
     payload, the earliest first.  Its embedded schema doesn't matter."""
     payload = J.lookup(J.field_map("env.fields"), "payload")
-    found = J.decode_frame(published.select("topic", "msg_value"), "msg_value", "env").select("topic", payload.alias("payload"))
-    covers = found.where(F.col("payload.kind") == "object").groupBy("topic", same_json(F.col("payload.value")).alias("same")).agg(F.count(F.lit(1)).alias("covers"))
+    known = E.text_payload(published.select("topic", "msg_value")).withColumn("msg_value", F.when(F.col("texts").isNull(), F.col("msg_value")))
+    found = J.decode_frame(known, "msg_value", "env").select("topic", "texts", payload.alias("payload"))
+    same = F.coalesce(same_texts("texts"), F.when(F.col("payload.kind") == "object", same_json(F.col("payload.value"))))
+    covers = J.materialize(found.select("topic", same.alias("same"))).where("same is not null").groupBy("topic", "same").agg(F.count(F.lit(1)).alias("covers"))
     both = workspace.checkpointed(expected.join(covers, ["topic", "same"], "left"))
     # Only messages with a published twin need an order, and equal payloads are few.
     place = F.row_number().over(Window.partitionBy("topic", "same").orderBy(*B.ARRIVAL_ORDER))

@@ -9,6 +9,7 @@ from collections import Counter
 import brute
 import pytest
 
+from clickflow.functions import json as J
 from clickflow.operators import envelopes as E
 from clickflow.plans import envelopes as P
 
@@ -142,3 +143,20 @@ def test_an_envelope_with_its_own_schema_skips_the_schema_parser(spark):
     assert own == spaced and own[0] is None and own[1] == "log_data"
     assert undescribed[0] == "undescribed_field"
     assert E.own_schema(spark.createDataFrame(enumerate(texts), "n int, msg_value string"), "msg_value").where("_own is not null").count() == 1
+
+
+def test_text_objects_are_wrapped_as_they_stand(spark):
+    # Made-up records; the first three hold only text in compact form.
+    plain = ['{"t":"view","Uid":"7"}', '{"a b":"\\"x\\",","c":""}', '{"t":"\u00e9:null"}']
+    other = [
+        '{"t": "view"}', '{"t":7}', '{"t":null}', '{"t":"x","t":"y"}', '{"t":{"u":"v"}}', '{"t":true}', '{"a,b":"x"}',
+        '{"\u00e9":"x"}', "{}", '["t"]', '{"t":"x"}{', '{"t":"x"', "", None,
+    ]
+    rows = spark.createDataFrame(enumerate(plain + other), "n int, msg_value string")
+    wrapped = {r["n"]: r for r in J.wrap_frame(rows).select("n", "texts", "envelope").collect()}
+    decoded = J.decode_frame(rows).select("n", J.envelope("rec.fields").alias("envelope")).collect()
+    assert {n for n, r in wrapped.items() if r["texts"] is not None} == set(range(len(plain)))
+    assert {n: r["envelope"] for n, r in wrapped.items()} == {r["n"]: r["envelope"] for r in decoded}
+    # Blanks and a repeated key are gone from the envelopes of two others.
+    known = E.text_payload(J.wrap_frame(rows).select("n", "envelope"), "envelope").where("texts is not null")
+    assert {r["n"] for r in known.collect()} == {0, 1, 2, 3, 6}
